@@ -105,7 +105,9 @@ def read_csv_extract(
             .join(F.broadcast(positions), "_file", "left")
             .select(
                 *[
-                    F.coalesce(F.element_at(values, F.col(f"_p{i}")), F.col(raw_names[i])).alias(c)
+                    F.when(F.col(f"_p{i}").isNotNull(), F.element_at(values, F.col(f"_p{i}")))
+                    .otherwise(F.col(raw_names[i]))
+                    .alias(c)
                     for i, c in enumerate(columns)
                 ],
                 "_file",
