@@ -71,10 +71,10 @@ def surviving_lines(staged: DataFrame) -> DataFrame:
 
 
 def build_fact_lines(
-    sales_rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
+    sales_rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame, formats=None
 ) -> DataFrame:
     """FactSales after all batches, with lineage columns."""
-    staged = staged_lines(sales_rows)
+    staged = staged_lines(sales_rows, formats) if formats else staged_lines(sales_rows)
     return fact_row(resolve_keys(surviving_lines(staged), dim_customer, dim_product, dim_date))
 
 
@@ -119,14 +119,19 @@ def fact_sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hash_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per (hash, accepted batch): lines, and their amount; plus the previous accepted
-    batch holding the hash, its lines and amount.
+    """Per (hash, accepted batch): lines and amount, with the previous accepted batch
+    holding the hash and its lines and amount."""
+    from lakestar.sources.extracts import read_table
+
+    return hash_history(read_table(spark, source_dir, "sales_rows"))
+
+
+def hash_history(sales_rows: DataFrame) -> DataFrame:
+    """Per (hash, accepted batch) history of the fact's delete-and-insert cycles.
 
     A hash occurs in few batches, so the window per hash is small.
     """
-    from lakestar.sources.extracts import read_table
-
-    staged = staged_lines(read_table(spark, source_dir, "sales_rows"))
+    staged = staged_lines(sales_rows)
     per = staged.groupBy("HashValue", "batch_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("TotalAmount").cast("decimal(18,2)")).alias("amount"),
@@ -271,3 +276,33 @@ def late_member_repair(spark: SparkSession, source_dir: str, output: str | None
     path = output or new_work_dir(spark, "fact-repaired")
     repaired.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_bucketed_fact(fact: DataFrame, table_name: str, path: str, buckets: int = 64) -> DataFrame:
+    """Store FactSales bucketed by (SalesOrderId, LineItemId) and read it back.
+
+    All rows of one key land in one bucket file, so a later join or anti join of a
+    batch against the fact on these keys (with the batch bucketed the same way)
+    needs no shuffle of the fact.
+    """
+    spark = fact.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    (
+        fact.repartition(buckets, "SalesOrderId", "LineItemId")
+        .write.bucketBy(buckets, "SalesOrderId", "LineItemId")
+        .sortBy("SalesOrderId", "LineItemId")
+        .option("path", path)
+        .mode("overwrite")
+        .saveAsTable(table_name)
+    )
+    return spark.table(table_name)
+
+
+def fact_bucketed_layout(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+    """FactSales written as a table bucketed by order and line into ``buckets`` buckets."""
+    import uuid
+
+    from lakestar.session import new_work_dir
+
+    name = f"fact_sales_bucketed_{uuid.uuid4().hex[:8]}"
+    return write_bucketed_fact(load_fact_sales(spark, source_dir), name, new_work_dir(spark, "fact-bucketed"), buckets)

@@ -35,30 +35,45 @@ class Star:
         return self.table(name)
 
 
-def build_star(spark: SparkSession, source_dir: str, root: str | None = None) -> Star:
+def build_star(
+    spark: SparkSession,
+    source_dir: str | None,
+    root: str | None = None,
+    formats=None,
+    frames: dict[str, DataFrame] | None = None,
+) -> Star:
     """Load DimDate, DimCustomer, DimProduct and FactSales from ``source_dir``.
 
     Dimensions are published before the fact load reads them, as the nightly
     order requires; each table becomes visible only after its write committed.
+    ``frames`` may supply the raw tables directly (by table name) instead of
+    ``source_dir``; ``formats`` overrides the accepted date forms.
     """
     from lakestar.plans import dimensions as dims
     from lakestar.plans import facts
     from lakestar.plans.staging import classify_sales, sales_batches
+    from lakestar.functions.conform import DATE_FORMATS
     from lakestar.sources.extracts import read_table
 
+    formats = tuple(formats or DATE_FORMATS)
+    frames = frames or {}
+
+    def raw(name: str) -> DataFrame:
+        return frames[name] if name in frames else read_table(spark, source_dir, name)
+
     star_ = Star(spark, root or new_work_dir(spark, "star"))
-    customer_rows = read_table(spark, source_dir, "customer_rows")
-    product_rows = read_table(spark, source_dir, "product_rows")
-    date_rows = read_table(spark, source_dir, "date_rows")
-    sales_rows = read_table(spark, source_dir, "sales_rows")
+    customer_rows, product_rows = raw("customer_rows"), raw("product_rows")
+    date_rows, sales_rows = raw("date_rows"), raw("sales_rows")
 
-    star_.publish("DimDate", dims.date_members(date_rows))
+    star_.publish("DimDate", dims.date_members(date_rows, formats))
     star_.publish("DimCustomer", dims.customer_members(customer_rows))
     star_.publish("DimProduct", dims.product_members(product_rows))
-    star_.publish("SalesBatches", sales_batches(classify_sales(sales_rows)))
+    star_.publish("SalesBatches", sales_batches(classify_sales(sales_rows, formats)))
     star_.publish(
         "FactSales",
-        facts.build_fact_lines(sales_rows, star_.table("DimCustomer"), star_.table("DimProduct"), star_.table("DimDate")),
+        facts.build_fact_lines(
+            sales_rows, star_.table("DimCustomer"), star_.table("DimProduct"), star_.table("DimDate"), formats
+        ),
     )
     return star_
 
