@@ -217,3 +217,52 @@ def contract_violation_report(spark: SparkSession, source_dir: str) -> DataFrame
         .groupBy("table_name", "batch_no", F.col("_v.column_name").alias("column_name"), F.col("_v.rule").alias("rule"))
         .agg(F.count(F.lit(1)).alias("violations"))
     )
+
+
+def name_normal_form(c) -> F.Column:
+    """Lower case, U+FFFD and apostrophes removed, white-space runs collapsed, trimmed."""
+    cleaned = F.regexp_replace(F.lower(c), "[�']", "")
+    return F.trim(F.regexp_replace(cleaned, r"\s+", " "))
+
+
+def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group customer names that probably denote one customer.
+
+    Names link when their normal forms are equal or one edit apart (Levenshtein
+    distance 1 over code points); clusters are the connected components.
+
+    One-edit links are found without comparing all pairs. Two normal forms of the
+    same length that agree after deleting position ``i`` from both differ only at
+    ``i``, so every group sharing (that deletion, ``i``) is a clique and is linked
+    as a star to its smallest member. A form one character longer than another is
+    one edit away exactly when one of its deletions equals the other form, which
+    is an equi-join of deletions against the forms.
+    """
+    from lakestar.operators.components import connected_components
+
+    cust = read_table(spark, source_dir, "customer_rows").select(F.col("CUSTOMERNAME").alias("name"))
+    sales = read_table(spark, source_dir, "sales_rows").select(F.col("Customer").alias("name"))
+    names = (
+        cust.unionByName(sales)
+        .where(F.col("name").isNotNull() & (F.col("name") != NULL_TOKEN))
+        .distinct()
+        .withColumn("norm", name_normal_form(F.col("name")))
+    )
+    forms = names.select("norm").distinct()
+    deletions = forms.select(
+        "norm", F.posexplode(F.sequence(F.lit(0), F.greatest(F.length("norm") - 1, F.lit(0)))).alias("i", "_x")
+    ).where(F.length("norm") > 0).select(
+        "norm",
+        "i",
+        F.length("norm").alias("len"),
+        F.concat(F.substring("norm", 1, F.col("i")), F.expr("substring(norm, i + 2)")).alias("variant"),
+    )
+    stars = deletions.groupBy("variant", "i", "len").agg(F.min("norm").alias("hub"))
+    substitution = deletions.join(stars, ["variant", "i", "len"]).select(F.col("norm").alias("src"), F.col("hub").alias("dst"))
+    insertion = deletions.join(forms.withColumnRenamed("norm", "variant"), "variant").select(
+        F.col("norm").alias("src"), F.col("variant").alias("dst")
+    )
+    labels = connected_components(forms.withColumnRenamed("norm", "node"), substitution.unionByName(insertion))
+    clustered = names.join(labels.withColumnRenamed("node", "norm"), "norm")
+    sizes = clustered.groupBy("label").agg(F.min("name").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "label").select("name", "cluster_id", "cluster_size")
