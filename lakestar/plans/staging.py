@@ -93,12 +93,20 @@ def typed_lines(classified: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
 def staged_lines(sales_rows: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     """Typed lines of accepted batches, with the batch's load date ``as_of``.
 
-    The batch summary has one row per batch, a size fixed by the load schedule
-    rather than by data volume, so it is broadcast.
+    Batch acceptance is decided first, as in the load itself: the batch summary
+    (one row per batch, a size set by the load schedule, not by data volume) is
+    computed once, and the lines are then kept with a ``batch_no IN (...)``
+    filter that prunes partitions of batch-partitioned data. Every later use of
+    the staged lines reuses that decision instead of re-aggregating the input.
     """
     classified = classify_sales(sales_rows, date_formats)
-    batches = sales_batches(classified).where("accepted").select("batch_no", "as_of")
-    return typed_lines(classified, date_formats).join(F.broadcast(batches), "batch_no").drop("reason")
+    summary = sales_batches(classified).where("accepted").select("batch_no", "as_of").collect()
+    loads = {int(r["batch_no"]): r["as_of"] for r in summary}
+    lines = typed_lines(classified, date_formats).drop("reason")
+    if not loads:
+        return lines.where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
+    as_of = F.create_map(*[x for b, d in sorted(loads.items()) for x in (F.lit(b), F.lit(d))])
+    return lines.where(F.col("batch_no").isin(sorted(loads))).withColumn("as_of", as_of[F.col("batch_no")])
 
 
 def sales_staging(spark: SparkSession, source_dir: str) -> DataFrame:
