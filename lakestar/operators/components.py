@@ -1,10 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every node starts labelled by itself; each round a node
-takes the smallest label among itself and its neighbours. Rounds repeat until no
-label changes, so the number of rounds follows the graph's diameter. Each round
-is checkpointed to keep the plan short, and no node's neighbourhood is ever
-gathered in one place beyond a grouped minimum.
+Alternating star contraction: a *large star* hangs every larger neighbour of a
+node under the smallest node around it, a *small star* does the same with the
+smaller neighbours. Repeated until the edges no longer change, every component is
+one star around its smallest node. The number of passes grows with the logarithm
+of the longest chain, not with its length, and passes go on until nothing changes.
+A node's neighbourhood is only ever reduced to a grouped minimum, never gathered.
 """
 
 from __future__ import annotations
@@ -13,25 +14,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _hang(edges: DataFrame) -> DataFrame:
+    """Per ``src``, its smallest neighbour (or itself) as ``low``, next to each edge."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("_low"))
+    return edges.join(lowest, "src").withColumn("_low", F.least("src", "_low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return _hang(both).where("dst > src").select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Expects ``src`` > ``dst`` in every edge, which the large star guarantees."""
+    hung = _hang(edges)
+    moved = hung.select(F.explode(F.array("src", "dst")).alias("src"), F.col("_low").alias("dst"))
+    return moved.where("src > dst").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``node``) with the smallest node of its component.
 
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored.
+    ``edges`` has columns ``src`` and ``dst`` of any orderable type; direction,
+    repeats, self-links and links with a null end do not matter.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        nxt = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    stars = edges.where("src != dst").select(high.alias("src"), low.alias("dst")).distinct().checkpoint(eager=True)
+    mark = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if tuple(state) == mark or state[0] == 0:
+            break
+        mark = tuple(state)
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(stars.select(F.col("src").alias("node"), F.col("dst").alias("_root")), "node", "left")
+        .select("node", F.coalesce("_root", "node").alias("label"))
+    )
