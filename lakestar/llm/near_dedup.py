@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.tables import add_columns, join_counted, save, text_key
+from lakestar.llm.tables import NO_ID, add_columns, join_counted, row_id, save, text_key
 from lakestar.llm.wordhash import PLAIN_LOWER, mix, spans, words
 from lakestar.operators.components import connected_components
 
@@ -31,7 +31,6 @@ PERCENT = 75
 # Passes that compare with one centre per bucket before pairs are listed.
 CENTRE_PASSES = 2
 
-_NO_ID = (1 << 63) - 1
 _SCALE = mix(np.arange(1, 2 * MARKS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -180,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = docs.select("doc_id", "text", text_key().alias("text_key"))
     signed = add_columns(docs, _signature, "n_shingles bigint, d1 bigint, d2 bigint, marks array<bigint>", ("text",))
     rows = save(signed, "signatures")
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text_key"))
+    first = F.min(F.struct(row_id().alias("id"), "text_key"))
     classes = (
         rows.where("n_shingles > 0")
         .groupBy("d1", "d2")
@@ -191,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = _candidates(classes)
     near = save(members.select("node").distinct().join(classes, "node").select("node", "at.*"), "near")
 
-    texts = docs.withColumn("id", F.coalesce("doc_id", F.lit(_NO_ID))).join(near, ["id", "text_key"])
+    texts = docs.withColumn("id", row_id()).join(near, ["id", "text_key"])
     as_sets = lambda part: [_lists(*_shingle_sets(part.column("text")))]
     sets = save(add_columns(texts.select("node", "text"), as_sets, "shingles array<bigint>", ("text",)), "sets")
 
@@ -214,9 +213,9 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     """
     rows, classes = near_duplicates(docs)
     firsts = classes.where("node = root").select("at.id", "at.text_key")
-    empty = rows.where("n_shingles = 0").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text_key")
+    empty = rows.where("n_shingles = 0").select(row_id().alias("id"), "text_key")
     tagged = docs.select(
-        F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), text_key().alias("text_key")
+        F.struct(*docs.columns).alias("row"), row_id().alias("id"), text_key().alias("text_key")
     )
     kept = tagged.join(firsts.unionByName(empty).distinct(), ["id", "text_key"])
     return kept.dropDuplicates(["id", "text_key"]).select("row.*")
@@ -227,6 +226,6 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows, classes = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     grouped = join_counted(rows, classes.select("d1", "d2", "n", "root"), ["d1", "d2"], "n")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    component = F.when(F.col("root.id") != _NO_ID, F.col("root.id")).alias("component_id")
+    component = F.when(F.col("root.id") != NO_ID, F.col("root.id")).alias("component_id")
     out = grouped.where("n_shingles > 0").select("doc_id", "n_shingles", component).unionByName(alone)
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -69,3 +69,11 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays([*[part.column(n) for n in order], *new], names)
 
     return df.mapInArrow(run, result)
+
+
+# Stands for a null ``doc_id`` in join keys, and comes after every other id.
+NO_ID = (1 << 63) - 1
+
+
+def row_id() -> Column:
+    return F.coalesce(F.col("doc_id"), F.lit(NO_ID))
