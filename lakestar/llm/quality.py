@@ -22,6 +22,7 @@ from lakestar.llm.wordhash import PLAIN, Words, mix, spans, words
 # Share of words from which a heuristic calls a text bad, and up to which it calls it good.
 HEURISTICS = {
     "symbols": (0.20, 0.05),  # words with signs that prose seldom has
+    "fragments": (0.20, 0.05),  # words without a letter or digit, as in tables
     "shouting": (0.50, 0.10),  # words of capitals only
     "marks": (0.30, 0.05),  # words that end in several punctuation marks
     "repeats": (0.40, 0.10),  # word triples that came before in the text
@@ -37,6 +38,7 @@ ACCEPT = 0.5
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#$%&*|@~^<>{}[]\\=+_/"])
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _LOWER = np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 128)
+_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _MARKS = np.isin(np.arange(256), [ord(c) for c in "!?.,;:-#$%&*"])
 
 
@@ -47,6 +49,7 @@ def _signals(text: Words) -> tuple[np.ndarray, np.ndarray]:
     last = text.data[text.end - 1] if total else text.data[:0]
     before = text.data[np.maximum(text.end - 2, text.start)] if total else last
     symbol, upper, lower = within(_SYMBOLS) > 0, within(_UPPER), within(_LOWER)
+    bare = upper + lower + within(_DIGIT) == 0
     marks = _MARKS[last] & _MARKS[before] & (text.end - text.start > 1)
     shout = (upper > 1) & (lower == 0)
     inner = np.ones(total, bool)
@@ -61,7 +64,7 @@ def _signals(text: Words) -> tuple[np.ndarray, np.ndarray]:
         seen[triple] = True
         seen[triple[np.unique(keys, return_index=True)[1]]] = False
     share = []
-    for sign in (symbol, shout, marks, seen, same):
+    for sign in (symbol, bare, shout, marks, seen, same):
         sums = np.concatenate([[0], np.cumsum(sign)])
         share.append(np.diff(sums[text.first]) / np.maximum(count, 1))
     shape = symbol + 2 * shout + 4 * marks + 8 * same + 16 * ((upper > 0) & ~shout) + 32 * _MARKS[last]
@@ -91,10 +94,10 @@ def label_model(votes: np.ndarray, n: np.ndarray) -> np.ndarray:
     ``votes`` has one combination per row and ``n`` how often it occurs. Classes start from the
     belief that heuristics call few good texts bad; their accuracies are then estimated.
     """
-    given = np.empty((2, votes.shape[1], 3))  # [bad, good] x heuristic x vote
-    given[:] = np.array([[0.2, 0.4, 0.4], [0.2, 0.78, 0.02]])[:, None]
+    given = np.empty((2, votes.shape[1], 2))  # [bad, good] x heuristic x [votes good, votes bad]
+    given[:] = np.array([[0.5, 0.5], [0.98, 0.02]])[:, None]
     prior = np.array([0.2, 0.8])
-    hot = np.eye(3)[votes]
+    hot = np.eye(3)[votes][:, :, 1:]  # having no opinion says nothing
     for _ in range(100):
         joint = np.log(prior) + np.einsum("kjv,cjv->kc", hot, np.log(given))
         post = np.exp(joint - joint.max(1, keepdims=True))
