@@ -6,9 +6,10 @@ tables, where separate tables would need 480 values. Two sets of similarity 0.75
 a mark with probability 0.56 and a table with probability 0.99996.
 
 Documents with equal sets form one class from the start; only classes are compared.
-Within a table's bucket each class is first compared with one centre at a time, which
-joins dense groups of near copies without listing their pairs. What is still apart in
-some bucket afterwards is compared pair by pair. Every link is confirmed on full sets.
+Within a table's bucket each class is first compared with one centre, the class whose marks
+are the most common, which joins dense groups of near copies without listing their pairs.
+What is still apart in some bucket afterwards is compared in blocks of a few hundred sets,
+which gives links but never lists the pairs. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ SHINGLE = 5
 MARKS = 16
 # Links need 100 * |intersection| >= PERCENT * |union|.
 PERCENT = 75
-# Passes that compare with one centre per bucket before pairs are listed.
-CENTRE_PASSES = 2
+# Shingles in a block of sets that are compared with each other, about.
+BLOCK = 200_000
 
 _SCALE = mix(np.arange(1, 2 * MARKS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -73,7 +74,9 @@ def _signature(part: pa.RecordBatch) -> list:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """(``key``, ``node``) for every table bucket that holds several classes.
+    """(``key``, ``node``, ``common``) for every table bucket that holds several classes.
+
+    ``common`` says how many classes share the marks of ``node``.
 
     A bucket needs two shared marks, so marks that only one class has are dropped before
     any pair of marks is formed.
@@ -81,11 +84,12 @@ def _candidates(classes: DataFrame) -> DataFrame:
     marks = classes.select("node", F.posexplode("marks").alias("i", "mark"))
     shared = save(marks.groupBy("i", "mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "marks")
     own = join_counted(marks, shared, ["i", "mark"], "n").groupBy("node")
-    own = own.agg(F.sort_array(F.collect_list(F.struct("i", "mark"))).alias("m")).where(F.size("m") > 1)
+    own = own.agg(F.sort_array(F.collect_list(F.struct("i", "mark"))).alias("m"), F.sum("n").alias("common"))
+    own = own.where(F.size("m") > 1)
     keys = "flatten(transform(m, (a, i) -> transform(slice(m, i + 2, size(m)), b -> xxhash64(a, b))))"
-    tables = save(own.select("node", F.explode(F.expr(keys)).alias("key")), "tables")
+    tables = save(own.select("node", "common", F.explode(F.expr(keys)).alias("key")), "tables")
     several = save(tables.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
-    return save(join_counted(tables, several, ["key"], "n").select("key", "node"), "members")
+    return save(join_counted(tables, several, ["key"], "n").select("key", "node", "common"), "members")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -135,33 +139,75 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, rows.select("src", "dst").schema)
 
 
-def _centre_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pair every class with the centre it shares most buckets with, if they are apart.
-
-    Each bucket draws another centre in every pass.
-    """
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("r"), "node", "label")).alias("c")
-    centres = members.groupBy("key").agg(drawn, F.count(F.lit(1)).alias("n"))
-    apart = join_counted(members, save(centres, "centres"), ["key"], "n").where("label != c.label")
-    votes = apart.groupBy(F.col("node").alias("dst"), F.col("c.node").alias("src")).count()
-    return votes.groupBy("dst").agg(F.max(F.struct("count", "src")).alias("best")).select("best.src", "dst")
+def _centre_pairs(members: DataFrame) -> DataFrame:
+    """Pair every class with the most common of its buckets' centres."""
+    centre = F.max(F.struct("common", "node")).alias("c")
+    centres = members.groupBy("key").agg(centre, F.count(F.lit(1)).alias("n"))
+    others = join_counted(members, save(centres, "centres"), ["key"], "n").where("node != c.node")
+    return others.groupBy(F.col("node").alias("dst")).agg(F.max("c").alias("best")).select(F.col("best.node").alias("src"), "dst")
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs that share a bucket and are still apart.
+def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between classes that share a bucket and are still apart.
 
-    In each bucket the largest group stands still and every other class looks for partners,
-    so pairs inside a group are never formed.
+    Groups that meet in a bucket form a family. Its largest group stands still, and every
+    class outside it looks for partners in the whole family: both sides are dealt into
+    blocks, and each pair of blocks is one small piece of work.
     """
     groups = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = groups.groupBy("key").agg(
-        F.max(F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n")
-    )
-    main = save(main.where("groups > 1").select("key", F.col("main.label").alias("main"), "n"), "open")
-    open_ = save(join_counted(members, main, ["key"], "n"), "apart")
-    outside = open_.where("label != main").select("key", F.col("node").alias("a"), F.col("label").alias("a_label"))
-    pairs = outside.join(open_.select("key", "node", "label"), "key").where("label != a_label")
-    return pairs.select(F.greatest("a", "node").alias("src"), F.least("a", "node").alias("dst")).distinct()
+    main = groups.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    meeting = groups.join(main.where("groups > 1"), "key").select(F.col("label").alias("src"), F.col("main.label").alias("dst"))
+    meeting = save(meeting.distinct(), "meeting")
+    families = connected_components(meeting.select(F.explode(F.array("src", "dst")).alias("node")), meeting)
+    families = families.toDF("label", "family")
+
+    size = F.size("shingles").cast("bigint")
+    inside = save(members.select("node", "label").distinct().join(families, "label").join(sets.select("node", size.alias("size")), "node"), "families")
+    largest = inside.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    largest = largest.groupBy("family").agg(F.max_by(F.struct("label", "size"), F.struct("n", "label")).alias("main"), F.sum("size").alias("size"), F.sum("n").alias("n"))
+    blocks = lambda shingles: F.ceil(shingles / BLOCK).cast("int")
+    largest = largest.select("family", "n", F.col("main.label").alias("main"), blocks(F.col("size")).alias("all"), blocks(F.col("size") - F.col("main.size")).alias("out"))
+    dealt = join_counted(inside, save(largest, "largest"), ["family"], "n").withColumn("h", F.xxhash64("node"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    place = lambda n: F.pmod("h", n).cast("int")
+    asking = dealt.where("label != main").select("node", "label", "family", F.lit(0).alias("turn"), place("out").alias("a"), each("all").alias("b"))
+    asked = dealt.where("out > 0").select("node", "label", "family", F.lit(1).alias("turn"), each("out").alias("a"), place("all").alias("b"))
+    rows = asking.unionByName(asked).join(sets, "node").withColumn("label", F.xxhash64("label"))
+    rows = rows.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "turn")
+    rows = rows.select("node", "label", "turn", "shingles")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        asking, index, last = [], None, 1
+        for batch in batches:
+            turn, label, nodes = (batch.column(c).to_pylist() for c in ("turn", "label", "node"))
+            flat = batch.column("shingles").flatten().to_numpy().view(np.uint64)
+            bound = np.concatenate([[0], np.cumsum(batch.column("shingles").value_lengths().to_numpy())])
+            found = []
+            for i in range(batch.num_rows):
+                own = flat[bound[i] : bound[i + 1]]
+                if turn[i] == 0:
+                    if last == 1:  # the next pair of blocks begins
+                        asking, index = [], None
+                    asking.append((nodes[i], label[i], own.copy()))
+                elif asking:
+                    if index is None:
+                        sizes = np.array([len(a[2]) for a in asking])
+                        keys = np.concatenate([a[2] for a in asking])
+                        order = np.argsort(keys)
+                        labels = np.array([a[1] for a in asking])
+                        index = keys[order], np.repeat(np.arange(len(asking)), sizes)[order]
+                    lo, hi = np.searchsorted(index[0], own, "left"), np.searchsorted(index[0], own, "right")
+                    many = hi - lo
+                    at = np.repeat(lo - np.cumsum(many) + many, many) + np.arange(many.sum())
+                    both = np.bincount(index[1][at], minlength=len(asking))
+                    close = (100 * both >= PERCENT * (sizes + len(own) - both)) & (labels != label[i])
+                    found += [(asking[k][0], nodes[i]) for k in np.flatnonzero(close)]
+                last = turn[i]
+            kind = batch.schema.field("node").type
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k in (0, 1)], ["src", "dst"])
+
+    node = rows.schema["node"].dataType.simpleString()
+    return rows.mapInArrow(compare, f"src {node}, dst {node}")
 
 
 def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,13 +240,10 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     as_sets = lambda part: [_lists(*_shingle_sets(part.column("text")))]
     sets = save(add_columns(texts.select("node", "text"), as_sets, "shingles array<bigint>", ("text",)), "sets")
 
-    links, labels = None, near.select("node", F.col("node").alias("label"))
-    for turn in range(CENTRE_PASSES + 1):
-        labelled = save(members.join(labels, "node"), "labelled")
-        pairs = _centre_pairs(labelled, turn) if turn < CENTRE_PASSES else _remaining_pairs(labelled)
-        found = save(_confirm(save(pairs, "pairs"), sets), "links")
-        links = found if links is None else links.unionByName(found)
-        labels = save(connected_components(near, links), "groups")
+    links = save(_confirm(save(_centre_pairs(members), "pairs"), sets), "links")
+    groups = save(connected_components(near, links), "groups")
+    links = links.unionByName(save(_remaining_links(members.join(groups, "node"), sets), "links"))
+    labels = connected_components(near, links)
     roots = labels.withColumnRenamed("label", "root")
     classes = classes.drop("marks").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     return rows.drop("marks"), save(classes, "roots")
