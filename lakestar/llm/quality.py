@@ -124,13 +124,13 @@ _PLACES = 3 ** np.arange(len(HEURISTICS))
 
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities ``y`` by accelerated gradient steps."""
-    x = np.concatenate([x, np.ones((len(x), 1), x.dtype)], 1)
-    w = ahead = np.zeros(x.shape[1])
-    rate = 4 * len(x) / max(1e-9, np.linalg.norm(x.T @ x, 2))
-    for i in range(500):
+    x, y = np.concatenate([x, np.ones((len(x), 1))], 1).astype(np.float32), y.astype(np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    rate = np.float32(4 * len(x) / max(1e-9, np.linalg.norm(x.T @ x, 2)))
+    for i in range(200):
         p = 1 / (1 + np.exp(-x @ ahead))
-        new = ahead - rate * (x.T @ (p - y) / len(x) + 1e-4 * ahead)
-        ahead, w = new + i / (i + 3) * (new - w), new
+        new = ahead - rate * (x.T @ (p - y) / np.float32(len(x)) + np.float32(1e-4) * ahead)
+        ahead, w = new + np.float32(i / (i + 3)) * (new - w), new
     return w[:-1], float(w[-1])
 
 
