@@ -44,7 +44,7 @@ def monthly_revenue_by_product_line(spark: SparkSession, source_dir: str) -> Dat
         "product_line",
         F.col("_rev").cast("double").alias("revenue"),
         "units",
-        F.when(total != 0, (F.col("_rev") / total).cast("double")).alias("year_share"),
+        F.when(total != 0, F.col("_rev").cast("double") / total.cast("double")).alias("year_share"),
     )
 
 
@@ -85,7 +85,7 @@ def customer_revenue_rank_in_country(spark: SparkSession, source_dir: str) -> Da
         "country",
         F.col("_rev").cast("double").alias("revenue"),
         F.col("country_rank").cast("int"),
-        F.when(F.col("_total") != 0, (F.col("_rev") / F.col("_total")).cast("double")).alias("country_share"),
+        F.when(F.col("_total") != 0, F.col("_rev").cast("double") / F.col("_total").cast("double")).alias("country_share"),
     )
 
 
@@ -176,7 +176,7 @@ def product_line_share_by_country(spark: SparkSession, source_dir: str) -> DataF
         "country",
         "product_line",
         F.col("_rev").cast("double").alias("revenue"),
-        F.when(total != 0, (F.col("_rev") / total).cast("double")).alias("share"),
+        F.when(total != 0, F.col("_rev").cast("double") / total.cast("double")).alias("share"),
     )
 
 

@@ -181,16 +181,19 @@ def hash_collision_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_sample_per_batch(spark: SparkSession, source_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
     """A uniform random sample of ``min(k, rows)`` staged lines per accepted batch.
 
-    Each line draws a random number; the ``k`` smallest per batch are kept. The
-    ``row_number() <= k`` filter lets Spark keep only the top ``k`` per batch in
-    each task before the shuffle, so no batch is gathered whole.
+    Each line draws a number from a hash of ``seed``, its values and, for lines that
+    repeat, a repeat number, so the sample does not depend on how files are split. The
+    ``k`` smallest per batch are kept; the ``row_number() <= k`` filter lets Spark keep
+    only the top ``k`` per batch in each task before the shuffle.
     """
     from pyspark.sql import Window
 
     staged = sales_staging(spark, source_dir)
+    lines = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    lines = lines.withColumn("_repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")))
     w = Window.partitionBy("batch_no").orderBy("_draw")
     return (
-        staged.withColumn("_draw", F.rand(seed))
+        lines.withColumn("_draw", F.xxhash64(F.lit(seed), *staged.columns, "_repeat"))
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= k)
         .select(

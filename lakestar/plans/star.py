@@ -13,6 +13,7 @@ import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.session import new_work_dir
 
@@ -78,13 +79,21 @@ def build_star(
     return star_
 
 
-_STARS: dict[tuple[str, str], Star] = {}
+_STARS: dict[tuple, Star] = {}
 _LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number and fingerprint of the files behind a star: names, sizes and modification times."""
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in ("customer_rows", "product_rows", "date_rows", "sales_rows")]
+    # Only the listing is read; the content column is not selected.
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def star(spark: SparkSession, source_dir: str) -> Star:
-    """The published star of ``source_dir`` in this application, built on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    """The published star of ``source_dir`` in this application, built anew when its files change."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_state(spark, source_dir))
     with _LOCK:
         found = _STARS.get(key)
         if found is None:

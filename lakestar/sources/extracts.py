@@ -68,8 +68,8 @@ def read_csv_extract(
     Blank lines give no row. ``source_file`` is the file's path, relative to
     ``root`` when given.
 
-    With ``by_name=False`` a file whose header differs from ``columns`` (other
-    names or another order) fails the read. With ``by_name=True`` each file's
+    A file without a header of exactly these ``columns`` fails the read, and with
+    ``by_name=False`` so does one that has them in another order. With ``by_name=True`` each file's
     values bind to ``columns`` by the names in its own header.
     """
     k = len(columns)
@@ -87,13 +87,14 @@ def read_csv_extract(
     values = F.array(*[F.col(c) for c in raw_names])
     expected = F.array(*[F.lit(c) for c in columns])
     is_header = F.coalesce(F.array_sort(values) == F.array_sort(expected), F.lit(False))
-    # One row per file: the layout of its header.
-    headers = raw.where(is_header).select("_file", values.alias("_header")).distinct()
+    # One row per file: the layout of its header, null when it has none.
+    headers = raw.groupBy("_file").agg(F.max(F.when(is_header, values)).alias("_header"))
+    bad = F.col("_header").isNull() if by_name else ~F.col("_header").eqNullSafe(expected)
+    wrong = headers.where(bad).select("_file").orderBy("_file").collect()
+    if wrong:
+        files = ", ".join(r["_file"] for r in wrong)
+        raise ValueError(f"extract header is not {','.join(columns)}: {files}")
     if not by_name:
-        wrong = headers.where(F.col("_header") != expected).select("_file").limit(5).collect()
-        if wrong:
-            files = ", ".join(r["_file"] for r in wrong)
-            raise ValueError(f"extract header is not {','.join(columns)}: {files}")
         data = raw.where(~is_header).select(*[F.col(r).alias(c) for r, c in zip(raw_names, columns)], "_file")
     else:
         positions = headers.select(
