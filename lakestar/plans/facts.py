@@ -126,12 +126,12 @@ def hash_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return hash_history(read_table(spark, source_dir, "sales_rows"))
 
 
-def hash_history(sales_rows: DataFrame) -> DataFrame:
+def hash_history(sales_rows: DataFrame, formats=None) -> DataFrame:
     """Per (hash, accepted batch) history of the fact's delete-and-insert cycles.
 
     A hash occurs in few batches, so the window per hash is small.
     """
-    staged = staged_lines(sales_rows)
+    staged = staged_lines(sales_rows, formats) if formats else staged_lines(sales_rows)
     per = staged.groupBy("HashValue", "batch_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("TotalAmount").cast("decimal(18,2)")).alias("amount"),
