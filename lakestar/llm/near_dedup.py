@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.tables import NO_ID, add_columns, join_counted, row_id, save, text_key
+from lakestar.llm.tables import NO_ID, add_columns, flag_possible, join_counted, row_id, save, text_key
 from lakestar.llm.wordhash import PLAIN_LOWER, mix, spans, words
 from lakestar.operators.components import connected_components
 
@@ -236,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = _candidates(classes)
     near = save(members.select("node").distinct().join(classes, "node").select("node", "at.*"), "near")
 
-    texts = docs.withColumn("id", row_id()).join(near, ["id", "text_key"])
+    texts = flag_possible(docs.withColumn("id", row_id()), near, ["id", "text_key"]).where("possible")
+    texts = texts.join(near, ["id", "text_key"])
     as_sets = lambda part: [_lists(*_shingle_sets(part.column("text")))]
     sets = save(add_columns(texts.select("node", "text"), as_sets, "shingles array<bigint>", ("text",)), "sets")
 
@@ -256,12 +257,18 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     """
     rows, classes = near_duplicates(docs)
     firsts = classes.where("node = root").select("at.id", "at.text_key")
-    empty = rows.where("n_shingles = 0").select(row_id().alias("id"), "text_key")
+    rows = rows.withColumn("id", row_id())
+    empty = rows.where("n_shingles = 0").select("id", "text_key")
+    copied = classes.where("n > 1 or node != root").select("d1", "d2", "n")
+    copies = join_counted(rows.where("n_shingles > 0"), copied, ["d1", "d2"], "n").select("id", "text_key")
     tagged = docs.select(
         F.struct(*docs.columns).alias("row"), row_id().alias("id"), text_key().alias("text_key")
     )
-    kept = tagged.join(firsts.unionByName(empty).distinct(), ["id", "text_key"])
-    return kept.dropDuplicates(["id", "text_key"]).select("row.*")
+    # Documents without any copy stay where they are; only the others are looked up.
+    tagged = flag_possible(tagged, copies.unionByName(empty), ["id", "text_key"])
+    kept = tagged.where("possible").join(firsts.unionByName(empty).distinct(), ["id", "text_key"])
+    kept = kept.dropDuplicates(["id", "text_key"])
+    return kept.select("row.*").unionByName(tagged.where("not possible").select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 
 from lakestar.llm import near_dedup as n
+from lakestar.llm.tables import flag_possible
 
 
 def shingles(text):
@@ -64,3 +65,12 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[1], rows[4], rows[5]], key=str)
     assert n.deduplicate(docs.limit(0)).count() == 0
+
+
+def test_key_filter_loses_no_match(spark):
+    rows = spark.range(5000).selectExpr("id", "if(id % 7 = 0, null, id * 3) as k")
+    lookup = rows.where("id % 50 = 0")
+    flagged = flag_possible(rows, lookup, ["id", "k"])
+    assert flagged.columns == ["id", "k", "possible"] and flagged.count() == 5000
+    assert flagged.where("id % 50 = 0 and not possible").count() == 0
+    assert flagged.where("possible").count() < 150
