@@ -92,24 +92,23 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return save(join_counted(tables, several, ["key"], "n").select("key", "node", "common"), "members")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``src``, ``dst``) whose full shingle sets are similar enough.
+def _confirm(sets: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) between sets and the centres they are paired with.
 
-    Each set travels once per pair as ``dst``, next to one copy of the ``src`` set per
-    task. Rows stream through in order, so a task holds one ``src`` set at a time, and a
-    ``src`` with very many partners is spread over all tasks.
+    A set is compared with the one of its ``src``, if it has any. It travels once, next to
+    one copy of the ``src`` set per task. Rows stream through in order, so a task holds one
+    ``src`` set at a time, and a ``src`` with very many partners is spread over all tasks.
     """
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.withColumn("task", F.pmod(F.xxhash64("dst"), F.lit(tasks)))
-    own = sets.select(F.col("node").alias("dst"), "shingles")
-    centre = sets.select(F.col("node").alias("src"), "shingles")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task")
+    paired = sets.where("src is not null")
+    centres = sets.where("centre").select(F.col("node").alias("src"), "shingles")
     rows = (
-        pairs.join(own, "dst")
-        .select("src", "task", F.lit(1).alias("turn"), "dst", "shingles")
+        paired.select("src", task, F.lit(1).alias("turn"), F.col("node").alias("dst"), "shingles")
         .unionByName(
-            pairs.select("src", "task")
+            paired.select("src", task)
             .distinct()
-            .join(centre, "src")
+            .join(centres, "src")
             .select("src", "task", F.lit(0).alias("turn"), F.col("src").alias("dst"), "shingles")
         )
         .repartition("src", "task")
@@ -234,14 +233,18 @@ def near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     classes = save(classes, "classes")
     members = _candidates(classes)
-    near = save(members.select("node").distinct().join(classes, "node").select("node", "at.*"), "near")
+    pairs = save(_centre_pairs(members), "pairs")
+    centres = pairs.select(F.col("src").alias("node"), F.lit(True).alias("centre")).distinct()
+    near = members.select("node").distinct().join(classes, "node").select("node", "at.*")
+    near = near.join(pairs.withColumnRenamed("dst", "node"), "node", "left").join(centres, "node", "left")
+    near = save(near, "near")
 
     texts = flag_possible(docs.withColumn("id", row_id()), near, ["id", "text_key"]).where("possible")
     texts = texts.join(near, ["id", "text_key"])
     as_sets = lambda part: [_lists(*_shingle_sets(part.column("text")))]
-    sets = save(add_columns(texts.select("node", "text"), as_sets, "shingles array<bigint>", ("text",)), "sets")
+    sets = save(add_columns(texts.select("node", "src", "centre", "text"), as_sets, "shingles array<bigint>", ("text",)), "sets")
 
-    links = save(_confirm(save(_centre_pairs(members), "pairs"), sets), "links")
+    links = save(_confirm(sets), "links")
     groups = save(connected_components(near, links), "groups")
     links = links.unionByName(save(_remaining_links(members.join(groups, "node"), sets), "links"))
     labels = connected_components(near, links)
