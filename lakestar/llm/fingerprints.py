@@ -3,9 +3,9 @@
 Every term of a text votes on every bit of the fingerprint, for or against it as the
 term's own hash says, with the square of the term's length as weight: long terms are
 rare, short ones are in every text. Similar texts so get fingerprints that differ in few
-bits. The search cuts fingerprints into two blocks more than the radius. Two fingerprints
-within the radius differ in at most ``radius`` blocks, so they agree on two blocks or
-more, and share a row in the table that has those two in front.
+bits. The search cuts fingerprints into seven blocks. Two fingerprints within 20 bits differ
+in at most two bits of some block, as three in each would make 21. So every block is looked
+up as it is and with each one or two of its bits flipped, which finds all of them.
 
 Everything is native DataFrame work.
 """
@@ -22,7 +22,9 @@ from lakestar.llm.tables import row_id, save, text_key
 from lakestar.operators.keys import global_rank
 
 BITS = 128
-RADIUS = 4
+# Near copies seldom differ in more bits than this, unrelated texts seldom in fewer than 30.
+RADIUS = 20
+BLOCKS = 7
 # Terms longer than this weigh no more; two 31-bit vote counts then share a number for
 # texts of up to 20 million terms.
 LONGEST = 10
@@ -65,33 +67,53 @@ def distance(a: str, b: str) -> Column:
     return one("high") + one("low")
 
 
-def _blocks(radius: int) -> list[Column]:
-    """The fingerprint as ``radius`` + 2 blocks of nearly equal width."""
-    edges = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
+def _blocks(high: Column, low: Column) -> list[tuple[int, Column]]:
+    """Width and value of the fingerprint's blocks, which are nearly equally wide."""
+    edges = [round(i * BITS / BLOCKS) for i in range(BLOCKS + 1)]
     out = []
     for lo, hi in zip(edges, edges[1:]):
         parts = []
-        for half, base in (("low", 0), ("high", 64)):
+        for half, base in ((low, 0), (high, 64)):
             a, b = max(lo, base) - base, min(hi, base + 64) - base
             if a < b:
-                mask = F.lit(-1 if b - a == 64 else (1 << (b - a)) - 1).cast("bigint")
-                parts.append(F.shiftrightunsigned(half, a).bitwiseAND(mask))
-        out.append(F.struct(*parts) if len(parts) > 1 else parts[0])
+                bits = F.shiftrightunsigned(half, a).bitwiseAND(F.lit((1 << (b - a)) - 1).cast("bigint"))
+                parts.append(F.shiftleft(bits, a + base - lo))
+        out.append((hi - lo, reduce(Column.bitwiseOR, parts)))
     return out
 
 
+def _flips(width: int, most: int) -> Column:
+    """Every choice of at most ``most`` bits of a block, as an array of masks."""
+    masks = [sum(1 << bit for bit in some) for n in range(most + 1) for some in combinations(range(width), n)]
+    return F.expr(f"array({', '.join(f'{m}L' for m in masks)})")
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of a query and a fingerprint that differ in at most ``radius`` bits.
 
-    Both sides have distinct (``high``, ``low``) rows. Returns ``q_high``, ``q_low``,
-    ``high``, ``low`` and ``bits``, once per pair; a query that is in ``prints`` finds itself.
+    Both sides have distinct (``high``, ``low``) rows. Returns ``q_high``, ``q_low``, the
+    columns of ``prints`` and ``bits``, once per pair; a query that is in ``prints`` finds itself.
     """
-    blocks = _blocks(radius)
-    tables = [F.xxhash64(F.lit(t), blocks[a], blocks[b]) for t, (a, b) in enumerate(combinations(range(radius + 2), 2))]
-    index = prints.select("high", "low", F.explode(F.array(*tables)).alias("key"))
-    asked = queries.select(F.col("high").alias("q_high"), F.col("low").alias("q_low"), F.explode(F.array(*tables)).alias("key"))
-    found = asked.join(index, (asked["key"] == index["key"]) & (distance("q_", "") <= radius))
-    return found.select("q_high", "q_low", "high", "low", distance("q_", "").alias("bits")).distinct()
+    # Bits that may differ in each block; with one more in every block they add up to radius + 1.
+    # A block with -1 is not needed.
+    most = [(radius + 1 + i) // BLOCKS - 1 for i in range(BLOCKS)]
+    used = lambda high, low: [(i, n, *block) for i, (n, block) in enumerate(zip(most, _blocks(high, low))) if n >= 0]
+    own = used(F.col("high"), F.col("low"))
+    index = prints.select("*", F.inline(F.array(*[F.struct(F.lit(i).alias("block"), value.alias("value")) for i, _, _, value in own])))
+    asked = queries.select(
+        F.col("high").alias("q_high"),
+        F.col("low").alias("q_low"),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("block"), value.alias("value"), _flips(width, n).alias("flips")) for i, n, width, value in own])),
+    )
+    asked = asked.withColumn("flip", F.explode("flips")).select(
+        "q_high", "q_low", F.col("block").alias("q_block"), F.col("value").bitwiseXOR(F.col("flip")).alias("q_value")
+    )
+    # A pair can meet in several blocks; the first one counts.
+    differ = used(F.col("q_high").bitwiseXOR(F.col("high")), F.col("q_low").bitwiseXOR(F.col("low")))
+    first = F.coalesce(*[F.when(F.bit_count(value) <= n, F.lit(i)) for i, n, _, value in differ])
+    same = (F.col("q_block") == F.col("block")) & (F.col("q_value") == F.col("value"))
+    found = asked.join(index, same & (distance("q_", "") <= radius) & (first == F.col("block")))
+    return found.select("q_high", "q_low", *prints.columns, distance("q_", "").alias("bits"))
 
 
 def _hex() -> Column:
@@ -138,7 +160,7 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined = order.join(own, ["id", "key"]).join(edited, ["id", "key"]).join(nexts, ["next_id", "next_key"])
 
     classes = save(joined.groupBy("high", "low").agg(F.sum("rows").alias("n"), F.max(F.col("id") % 20 == 0).alias("asked")), "fingerprints")
-    found = within_radius(classes.where("asked"), classes).join(classes.select("high", "low", "n"), ["high", "low"])
+    found = within_radius(classes.where("asked"), classes.select("high", "low", "n"))
     near = found.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_near"))
     joined = joined.join(near, ["high", "low"], "left")
     likeness = lambda other: 1 - distance("", other) / F.lit(float(BITS))

@@ -40,12 +40,30 @@ def test_search_finds_all_within_radius(spark):
     base = [rng.getrandbits(128) for _ in range(20)]
     prints = set(base)
     for b in base:
-        for flips in range(1, 8):
+        for flips in range(1, 24):
             prints.add(b ^ sum(1 << i for i in rng.sample(range(128), flips)))
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     split = lambda x: (signed(x >> 64), signed(x & ((1 << 64) - 1)))
     table = spark.createDataFrame([split(p) for p in prints], "high bigint, low bigint")
-    for radius in (0, 3, 4):
+    for radius in (0, 3, 4, 20, 22):
         got = {tuple(r) for r in f.within_radius(table, table, radius).collect()}
         want = {(*split(a), *split(b), n) for a in prints for b in prints if (n := bin(a ^ b).count("1")) <= radius}
         assert got == want
+
+
+def test_near_copies_are_counted(spark, tmp_path):
+    # Random words, made up for the test; each copy has 3% of them replaced.
+    rng = random.Random(5)
+    say = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 12)))
+    rows = []
+    for group in range(20):
+        words = [say() for _ in range(300)]
+        rows.append((group * 20, " ".join(words)))
+        for copy in range(1, 6):
+            edited = list(words)
+            for at in rng.sample(range(300), 9):
+                edited[at] = say()
+            rows.append((group * 20 + copy, " ".join(edited)))
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    near = [r.n_near for r in f.text_fingerprints(spark, str(tmp_path)).collect() if r.doc_id % 20 == 0]
+    assert len(near) == 20 and max(near) == 6 and sum(near) >= 0.95 * 6 * 20
