@@ -91,6 +91,28 @@ def _mod97(text: str) -> str:
     return f"aggregate(split({text}, ''), 0, (s, c) -> (s * if(c between '0' and '9', 10, 100) + {number}) % 97)"
 
 
+def _card(m: str, key: str, back: bool) -> str:
+    """``m`` with the card number in it replaced: its longest run of whole digit groups that is valid.
+
+    Dates and codes next to a card number can so be part of the match. If a new number makes
+    another run the first valid one, it is replaced again, so that the way back finds the same run.
+    """
+    part = lambda text, run: f"substr({text}, {run}.a, {run}.z - {run}.a + 1)"
+    at = lambda edge: f"filter(sequence(1, length({m})), p -> substr({m}, p, 1) != ' ' and substr({m}, p, 1) != '-' and {edge})"
+    starts, ends = at(f"(p = 1 or substr({m}, p - 1, 1) in (' ', '-'))"), at(f"substr({m}, p + 1, 1) in ('', ' ', '-')")
+    run = f"named_struct('n', length({_digits(f'substr({m}, a, z - a + 1)')}), 'a', a, 'z', z)"
+    runs = f"sort_array(filter(flatten(transform({starts}, a -> transform(filter({ends}, z -> z > a), z -> {run}))), g -> g.n > 12), false)"
+    first = lambda text: f"get(filter(w.runs, g -> {_luhn(_digits(part(text, 'g')))} = 0), 0)"
+    body = _text(_permute(_symbols("substr(v, 1, length(v) - 1)"), key, "card", back))
+    number = f"element_at(transform(array({body}), b -> concat(b, cast((10 - {_luhn("concat(b, '0')")}) % 10 as string))), 1)"
+    new = f"element_at(transform(array({_digits(part('w.t', 'w.run'))}), v -> {_refill(part('w.t', 'w.run'), number)}), 1)"
+    moved = f"concat(substr(w.t, 1, w.run.a - 1), {new}, substr(w.t, w.run.z + 1))"
+    state = lambda text, run, more: f"named_struct('t', {text}, 'runs', w.runs, 'run', {run}, 'more', {more})"
+    begin = f"element_at(transform(array(named_struct('runs', {runs})), w -> element_at(transform(array({first(m)}), f -> {state(m, 'f', 'f is not null')}), 1)), 1)"
+    step = f"if(w.more, element_at(transform(array({moved}), t -> {state('t', 'w.run', f'not ({first("t")} <=> w.run)')}), 1), w)"
+    return f"aggregate(sequence(1, 200), {begin}, (w, turn) -> {step}, w -> w.t)"
+
+
 def _date(m: str, key: str, back: bool) -> str:
     """A date in its own way of writing; slashes are read month first unless that is no date."""
     out = "null"
@@ -113,8 +135,6 @@ def _pseudonym(m: str, key: str, back: bool) -> str:
     d = _digits(m)
     octets = f"transform(split({m}, '[.]'), c -> named_struct('v', cast(c as int), 'm', 256, 'o', 0, 'c', ''))"
     ip = f"array_join(transform({_permute(octets, key, 'ip', back)}, x -> cast(x.v as string)), '.')"
-    body = move(f"substr({d}, 1, length({d}) - 1)", "card")
-    card = f"element_at(transform(array({body}), b -> concat(b, cast((10 - {_luhn("concat(b, '0')")}) % 10 as string))), 1)"
     plain = f"replace({m}, ' ', '')"
     account = move(f"substr({plain}, 5)", "iban")
     checked = f"concat(substr({m}, 1, 2), lpad(cast(98 - {_mod97(f"concat(b, substr({m}, 1, 2), '00')")} as string), 2, '0'), b)"
@@ -128,7 +148,7 @@ def _pseudonym(m: str, key: str, back: bool) -> str:
       when {same(_DATE)} then coalesce({_date(m, key, back)}, {m})
       when {same(_IBAN)} then if({_mod97(f"concat(substr({plain}, 5), substr({plain}, 1, 4))")} = 1, {iban}, {m})
       when {same(_SSN)} then {_refill(m, move(d, 'ssn'))}
-      when length({d}) > 12 then if({_luhn(d)} = 0, {_refill(m, card)}, {m})
+      when length({d}) > 12 and not startswith({m}, '+') then {_card(m, key, back)}
       else {_refill(m, phone)} end"""
 
 

@@ -64,3 +64,18 @@ def test_invalid_values_and_odd_rows_stay(spark):
 def test_is_a_permutation(spark):
     dates = spark.sql("select id as doc_id, cast(date_add(date'1999-01-01', cast(id as int)) as string) as text from range(3000)")
     assert p.pseudonymise(dates, "key").select("text").distinct().count() == 3000
+
+
+def test_cards_next_to_other_digits_and_long_phones(spark):
+    cards = [f"{n:015d}" for n in range(411111111111111, 411111111111151)]
+    cards = [c + next(x for x in "0123456789" if luhn(c + x)) for c in cards]
+    spaced = [" ".join(c[i : i + 4] for i in range(0, 16, 4)) for c in cards]
+    texts = [f"{c} 03/25" for c in spaced] + [f"{c} 123" for c in cards] + [f"7 {c}." for c in spaced]
+    phones = ["+49 1512 3456789", "+4915123456789", "+49 1512 34567890"]
+    got = run(spark, [(i, t, None) for i, t in enumerate(texts + phones)])
+    for i, t in enumerate(texts + phones):
+        assert got[i].n_replaced == 1 and got[i].text != t and re.sub("[0-9]", "9", got[i].text) == re.sub("[0-9]", "9", t)
+        assert i >= len(texts) or (spaced + cards + spaced)[i] not in got[i].text
+    assert got[len(texts)].text.startswith("+49 ")
+    back = run(spark, [(i, r.text, None) for i, r in got.items()], back=True)
+    assert [back[i].text for i in range(len(got))] == texts + phones
