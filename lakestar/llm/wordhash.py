@@ -9,12 +9,15 @@ and characters agree on where a word starts and ends.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time; keeps the 8-byte-per-byte intermediates inside CPU caches.
 CHUNK = 1 << 16
+# Words of more bytes are hashed by a digest, as long words can be built to have equal sums.
+SUMMED = 512
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _GRAM = 0xD1B54A32D192ED03 | 5
@@ -22,12 +25,12 @@ _M64 = (1 << 64) - 1
 
 
 def _table(is_word, lower: bool) -> np.ndarray:
-    """Byte -> folded byte, with 0 for separators."""
+    """Byte -> folded byte plus one, with 0 for separators; UTF-8 has no byte 255."""
     table = np.zeros(256, np.uint8)
-    for b in range(256):
+    for b in range(255):
         c = b + 32 if lower and 65 <= b <= 90 else b
         if is_word(c):
-            table[b] = c or 1
+            table[b] = c + 1
     return table
 
 
@@ -132,7 +135,10 @@ def words(column: pa.Array, table: np.ndarray) -> Words:
         terms = folded * up[:n]
         sums = np.cumsum(terms, dtype=np.uint64)
         h = (sums[e] - sums[s] + terms[s]) * down[s]
-        hashes.append(mix(h + (e - s + 1).astype(np.uint64) * np.uint64(_GRAM)))
+        h = mix(h + (e - s + 1).astype(np.uint64) * np.uint64(_GRAM))
+        for i in np.flatnonzero(e - s >= SUMMED):
+            h[i] = int.from_bytes(blake2b(folded[s[i] : e[i] + 1].tobytes(), digest_size=8).digest(), "little")
+        hashes.append(h)
         starts.append(s + lo)
         ends.append(e + (lo + 1))
         lo, size = lo + n, CHUNK
