@@ -30,7 +30,8 @@ CUTS = (
     "(?s:.+)",
 )
 # Parts up to PART characters are remembered, KNOWN of them at a time in each Python worker.
-PART, KNOWN = 40, 200_000
+PART, KNOWN = 40, 400_000
+NEVER = float("inf")
 
 
 class PieceEncoder(dict):
@@ -54,6 +55,24 @@ class PieceEncoder(dict):
 
     def merge(self, part: str) -> list[str]:
         """Pieces of one part, by merging pairs in the order of their scores."""
+        return self._merge_short(part) if len(part) <= PART else self._merge_long(part)
+
+    def _merge_short(self, part: str) -> list[str]:
+        """The agenda is a list with the cost of each pair; finding the least takes no time."""
+        pieces, cost = list(part), self.cost.get
+        agenda = [cost(a + b, NEVER) for a, b in zip(part, part[1:])]
+        while agenda and (least := min(agenda)) < NEVER:
+            i = agenda.index(least)
+            pieces[i] += pieces.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = cost(pieces[i - 1] + pieces[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = cost(pieces[i] + pieces[i + 1], NEVER)
+        return pieces
+
+    def _merge_long(self, part: str) -> list[str]:
+        """The agenda is a heap, so that the time grows little faster than the part."""
         pieces, cost = list(part), self.cost
         pairs = ((i, a + b) for i, (a, b) in enumerate(zip(part, part[1:])))
         agenda = [(cost[pair], i, i + 1, pair) for i, pair in pairs if pair in cost]

@@ -31,7 +31,9 @@ def test_merges_and_cuts():
         text = encoder.library.normalize(text)
         parts = encoder.cut.findall(text)
         assert "".join(parts) == text
-        assert [p for part in parts for p in encoder.merge(part)] == merged_by_search(encoder, text)
+        merged = merged_by_search(encoder, text)
+        for merge in (encoder._merge_short, encoder._merge_long):
+            assert [p for part in parts for p in merge(part)] == merged
 
 
 def test_texts_match_the_library(spark):
