@@ -1,31 +0,0 @@
-"""Column-level building blocks: folding keys, typing extract text, hashing."""
-
-from lakestar.functions.conform import (
-    DATE_FORMATS,
-    NULL_TOKEN,
-    date_parts,
-    decimal_value,
-    double_value,
-    fold_key,
-    hash_key,
-    is_decimal_text,
-    money,
-    null_sentinels,
-    parse_date_text,
-    unknown_member,
-)
-
-__all__ = [
-    "DATE_FORMATS",
-    "NULL_TOKEN",
-    "date_parts",
-    "decimal_value",
-    "double_value",
-    "fold_key",
-    "hash_key",
-    "is_decimal_text",
-    "money",
-    "null_sentinels",
-    "parse_date_text",
-    "unknown_member",
-]

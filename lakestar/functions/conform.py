@@ -6,6 +6,7 @@ All of these stay inside Spark's generated code: no Python runs per row.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ NULL_TOKEN = "nan"
 
 # A finite decimal: optional sign, digits, optional point followed by digits.
 # No exponent, no grouping comma, no nan or inf.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Decimal type for exact arithmetic on extract amounts, and for money sums.
 EXACT_DECIMAL = "decimal(24,6)"
@@ -58,11 +59,17 @@ def parse_date_text(c: str | Column, formats: Sequence[str] = DATE_FORMATS) -> C
     """Date written in one of ``formats``; null when no form fits a real date.
 
     Parsing is strict, so ``2022-02-30`` or ``31/12/2022`` give null rather than a
-    rolled-over date.
+    rolled-over date. Failed attempts are slow, so a form is only tried on text that has
+    its separators.
     """
     col = col_of(c)
-    parsed = [F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("date")
+
+    def parsed(fmt: str) -> Column:
+        attempt = F.try_to_timestamp(col, F.lit(fmt))
+        marks = [col.contains(mark) for mark in "-/:" if mark in fmt]
+        return F.when(reduce(Column.__and__, marks), attempt) if marks else attempt
+
+    return F.coalesce(*map(parsed, formats)).cast("date")
 
 
 def hash_key(*cols: str | Column) -> Column:
@@ -87,15 +94,6 @@ def unknown_member(c: str | Column) -> Column:
     return F.coalesce(col_of(c), F.lit(-1).cast("bigint"))
 
 
-def date_parts(df: DataFrame, col: str) -> DataFrame:
-    """Add Year, Month and Day of a date column."""
-    return (
-        df.withColumn("Year", F.year(col).cast("int"))
-        .withColumn("Month", F.month(col).cast("int"))
-        .withColumn("Day", F.dayofmonth(col).cast("int"))
-    )
-
-
 def money(c: str | Column) -> Column:
     """Sum form for money: exact decimal(18,2) sum, returned as double."""
     return F.sum(col_of(c).cast(MONEY)).cast("double")

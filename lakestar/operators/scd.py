@@ -24,8 +24,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.operators.keys import global_rank
-
 CHANGE_LOG_TYPE = "array<struct<batch_no:int,changed_columns:array<string>>>"
 
 
@@ -99,14 +97,3 @@ def scd1_fold(
         *[F.col("_s.cur")[a].alias(a) for a in attrs],
         F.col("_s.log").alias("changes"),
     )
-
-
-def assign_member_keys(members: DataFrame, key: str, sk: str, start: int = 0) -> DataFrame:
-    """Surrogate keys for members: ``start`` + rank by (first batch, folded key)."""
-    return global_rank(members, ["first_batch", key], sk, start=start)
-
-
-def dim_insert_new(dim: DataFrame, batch: DataFrame, key_expr_dim: Column, key_col: str, sk: str) -> DataFrame:
-    """Rows of ``batch`` whose folded key no member of ``dim`` holds (anti join)."""
-    existing = dim.select(key_expr_dim.alias(key_col)).distinct()
-    return batch.join(existing, key_col, "left_anti")

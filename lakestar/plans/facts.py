@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.conform import fold_key, money, unknown_member
 from lakestar.operators.keys import join_dimension
-from lakestar.plans.staging import staged_lines
+from lakestar.plans.staging import accepted_lines
 from lakestar.specs import FACT_SALES
 
 FACT_COLUMNS = FACT_SALES.column_names
-# Lineage kept next to each stored fact line: the batch that inserted it and the
-# line's own business-key texts, so late members can be repaired later.
-LINEAGE_COLUMNS = ["batch_no", "Customer", "Product", "OrderDate"]
+# Lineage kept next to each stored fact line: the batch that inserted it, its file and
+# the line's own business-key texts, so late members can be repaired later.
+LINEAGE_COLUMNS = ["batch_no", "source_file", "Customer", "Product", "OrderDate"]
 
 
 def resolve_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def fact_row(lines: DataFrame) -> DataFrame:
     return lines.select(
         "CustomerSK", "ProductSK", "DateSK", "SalesOrderId", "LineItemId", "Quantity", "UnitPrice", "TotalAmount",
         "Status", F.col("as_of").alias("DateInserted"), "HashValue",
-        "batch_no", "Customer", "Product", F.col("Date").alias("OrderDate"),
+        "batch_no", "source_file", "Customer", "Product", F.col("Date").alias("OrderDate"),
     )
 
 
@@ -71,10 +71,9 @@ def surviving_lines(staged: DataFrame) -> DataFrame:
 
 
 def build_fact_lines(
-    sales_rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame, formats=None
+    staged: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """FactSales after all batches, with lineage columns."""
-    staged = staged_lines(sales_rows, formats) if formats else staged_lines(sales_rows)
+    """FactSales after all batches, with lineage columns, from the lines of accepted batches."""
     return fact_row(resolve_keys(surviving_lines(staged), dim_customer, dim_product, dim_date))
 
 
@@ -118,20 +117,13 @@ def fact_sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ batch follow-up
 
 
-def hash_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per (hash, accepted batch): lines and amount, with the previous accepted batch
-    holding the hash and its lines and amount."""
-    from lakestar.sources.extracts import read_table
-
-    return hash_history(read_table(spark, source_dir, "sales_rows"))
-
-
-def hash_history(sales_rows: DataFrame, formats=None) -> DataFrame:
-    """Per (hash, accepted batch) history of the fact's delete-and-insert cycles.
+def hash_history(lines: DataFrame) -> DataFrame:
+    """Per (hash, accepted batch) of typed lines: number and amount of its lines, and the
+    previous accepted batch with the hash, whose lines the load deleted, with theirs.
 
     A hash occurs in few batches, so the window per hash is small.
     """
-    staged = staged_lines(sales_rows, formats) if formats else staged_lines(sales_rows)
+    staged = accepted_lines(lines)
     per = staged.groupBy("HashValue", "batch_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("TotalAmount").cast("decimal(18,2)")).alias("amount"),
@@ -146,22 +138,24 @@ def hash_history(sales_rows: DataFrame, formats=None) -> DataFrame:
 
 def restated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines of each accepted batch whose hash matched rows already in the fact."""
-    from lakestar.sources.extracts import read_table
-
-    restated = hash_batches(spark, source_dir).where(F.col("previous_batch").isNotNull())
-    staged = staged_lines(read_table(spark, source_dir, "sales_rows"))
-    keys = staged.groupBy("batch_no", "HashValue", "SalesOrderId", "LineItemId").agg(
-        F.count(F.lit(1)).alias("rows_inserted")
+    staged = accepted_lines(_star(spark, source_dir).table("SalesLines"))
+    keys = staged.groupBy("HashValue", "batch_no", "SalesOrderId", "LineItemId").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    # Few keys share a hash, and a hash occurs in few batches.
+    earlier = Window.partitionBy("HashValue").orderBy("batch_no").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.max("batch_no").over(earlier)
+    rows = keys.withColumn("previous_batch", before).withColumn("_all", F.collect_list(F.struct("batch_no", "rows_inserted")).over(earlier))
+    deleted = F.aggregate(
+        "_all", F.lit(0).cast("bigint"),
+        lambda n, r: n + F.when(r["batch_no"] == F.col("previous_batch"), r["rows_inserted"]).otherwise(0),
     )
-    return keys.join(restated, ["HashValue", "batch_no"]).select(
-        "batch_no", "SalesOrderId", "LineItemId", F.col("previous_batch").cast("int").alias("previous_batch"),
-        F.col("previous_lines").alias("rows_deleted"), "rows_inserted",
+    return rows.where(F.col("previous_batch").isNotNull()).select(
+        "batch_no", "SalesOrderId", "LineItemId", "previous_batch", deleted.alias("rows_deleted"), "rows_inserted"
     )
 
 
 def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per accepted batch that deleted fact rows: restated hashes and amount change."""
-    restated = hash_batches(spark, source_dir).where(F.col("previous_batch").isNotNull())
+    restated = hash_history(_star(spark, source_dir).table("SalesLines")).where(F.col("previous_batch").isNotNull())
     return restated.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("restated_keys"),
         F.sum("previous_amount").alias("_before"),

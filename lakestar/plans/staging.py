@@ -54,7 +54,7 @@ def classify_sales(sales_rows: DataFrame, date_formats=DATE_FORMATS) -> DataFram
 
 
 def sales_batches(classified: DataFrame) -> DataFrame:
-    """One row per batch: rows, invalid rows, acceptance and load date.
+    """One row per batch of classified or typed lines: rows, invalid rows, acceptance and load date.
 
     ``as_of`` is the date of the batch's latest extraction time; it becomes the
     DateInserted of everything the batch loads.
@@ -67,9 +67,10 @@ def sales_batches(classified: DataFrame) -> DataFrame:
 
 
 def typed_lines(classified: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
-    """Valid-line typing: doubles for the measures, a date, and the MD5 key hash.
+    """Every line typed: doubles for the measures, a date, and the MD5 key hash.
 
-    Exact decimal copies of the measures (``*_dec``) are kept for money checks.
+    Exact decimal copies of the measures (``*_dec``) are kept for money checks, and the
+    rejection reason, the line's file and its extraction time for what follows.
     """
     return classified.select(
         "SalesOrderId",
@@ -86,11 +87,18 @@ def typed_lines(classified: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
         decimal_value("Quantity").alias("Quantity_dec"),
         decimal_value("UnitPrice").alias("UnitPrice_dec"),
         decimal_value("TotalAmount").alias("TotalAmount_dec"),
+        "source_file",
+        "extracted_at",
         "reason",
     )
 
 
 def staged_lines(sales_rows: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
+    """Typed lines of accepted batches, straight from the raw rows (see ``accepted_lines``)."""
+    return accepted_lines(typed_lines(classify_sales(sales_rows, date_formats), date_formats))
+
+
+def accepted_lines(typed: DataFrame) -> DataFrame:
     """Typed lines of accepted batches, with the batch's load date ``as_of``.
 
     Batch acceptance is decided first, as in the load itself: the batch summary
@@ -99,10 +107,9 @@ def staged_lines(sales_rows: DataFrame, date_formats=DATE_FORMATS) -> DataFrame:
     filter that prunes partitions of batch-partitioned data. Every later use of
     the staged lines reuses that decision instead of re-aggregating the input.
     """
-    classified = classify_sales(sales_rows, date_formats)
-    summary = sales_batches(classified).where("accepted").select("batch_no", "as_of").collect()
+    summary = sales_batches(typed).where("accepted").select("batch_no", "as_of").collect()
     loads = {int(r["batch_no"]): r["as_of"] for r in summary}
-    lines = typed_lines(classified, date_formats).drop("reason")
+    lines = typed.drop("reason")
     if not loads:
         return lines.where(F.lit(False)).withColumn("as_of", F.lit(None).cast("date"))
     as_of = F.create_map(*[x for b, d in sorted(loads.items()) for x in (F.lit(b), F.lit(d))])

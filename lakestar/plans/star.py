@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.session import new_work_dir
+from lakestar.specs import ALL_TABLES, enforce_contract
+
+SPECS = {spec.name: spec for spec in ALL_TABLES}
 
 
 @dataclass
@@ -30,7 +33,10 @@ class Star:
         return self.spark.read.parquet(self.locations[name])
 
     def publish(self, name: str, df: DataFrame, version: str = "v1") -> DataFrame:
+        """Write a table's next version; a row that breaks its declared rules fails the write."""
         path = f"{self.root}/{name}/{version}"
+        if name in SPECS:
+            df = enforce_contract(df, SPECS[name])
         df.write.mode("errorifexists").parquet(path)
         self.locations[name] = path
         return self.table(name)
@@ -47,12 +53,13 @@ def build_star(
 
     Dimensions are published before the fact load reads them, as the nightly
     order requires; each table becomes visible only after its write committed.
+    Sales lines are parsed once, into ``SalesLines``, which everything later reads.
     ``frames`` may supply the raw tables directly (by table name) instead of
     ``source_dir``; ``formats`` overrides the accepted date forms.
     """
     from lakestar.plans import dimensions as dims
     from lakestar.plans import facts
-    from lakestar.plans.staging import classify_sales, sales_batches
+    from lakestar.plans.staging import accepted_lines, classify_sales, sales_batches, typed_lines
     from lakestar.functions.conform import DATE_FORMATS
     from lakestar.sources.extracts import read_table
 
@@ -69,11 +76,12 @@ def build_star(
     star_.publish("DimDate", dims.date_members(date_rows, formats))
     star_.publish("DimCustomer", dims.customer_members(customer_rows))
     star_.publish("DimProduct", dims.product_members(product_rows))
-    star_.publish("SalesBatches", sales_batches(classify_sales(sales_rows, formats)))
+    lines = star_.publish("SalesLines", typed_lines(classify_sales(sales_rows, formats), formats))
+    star_.publish("SalesBatches", sales_batches(lines))
     star_.publish(
         "FactSales",
         facts.build_fact_lines(
-            sales_rows, star_.table("DimCustomer"), star_.table("DimProduct"), star_.table("DimDate"), formats
+            accepted_lines(lines), star_.table("DimCustomer"), star_.table("DimProduct"), star_.table("DimDate")
         ),
     )
     return star_

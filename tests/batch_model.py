@@ -11,7 +11,7 @@ import datetime as dt
 import hashlib
 import re
 
-DEC = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 ATTRS = ["Phone", "AddressLine1", "AddressLine2", "City", "State", "PostalCode", "Country"]
 
 
@@ -39,7 +39,7 @@ def parse_date(s):
 
 
 def is_dec(s):
-    return s is not None and bool(DEC.match(s.strip(" ")))
+    return s is not None and bool(DEC.fullmatch(s.strip(" ")))
 
 
 def line_valid(r):
