@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.session import new_work_dir
-from lakestar.specs import ALL_TABLES, enforce_contract
-
-SPECS = {spec.name: spec for spec in ALL_TABLES}
+from lakestar.specs import SPECS, enforce_contract
 
 
 @dataclass
