@@ -32,7 +32,23 @@ DATE_EXTRACT = ("ORDERDATE",)
 SALES_EXTRACT = (
     "SalesOrderId", "Quantity", "UnitPrice", "LineItemId", "TotalAmount", "Date", "Status", "Product", "Customer",
 )
-LINEAGE = ("source_file", "batch_no", "extracted_at")
+EXTRACTS = {
+    "customer_rows": CUSTOMER_EXTRACT,
+    "product_rows": PRODUCT_EXTRACT,
+    "date_rows": DATE_EXTRACT,
+    "sales_rows": SALES_EXTRACT,
+}
+
+# Files may bring their batch number and extraction time in the folders they lie in.
+LINEAGE_FOLDERS = r"batch_no=([0-9]+)/extracted_at=([^/]+)/(.*)$"
+FOLDER_TIME = "yyyy-MM-dd'T'HH.mm.ss.SSSSSS"
+
+# An unquoted empty cell is null and a quoted one is empty text. The mark stands for the
+# former while a file is parsed; U+FFFE is no character, so no text holds it.
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "encoding": "UTF-8", "mode": "FAILFAST", "multiLine": True,
+    "nullValue": "\ufffe", "emptyValue": "", "recursiveFileLookup": True,
+}
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,6 +69,17 @@ def relative_path(root: str | None) -> F.Column:
     return F.regexp_extract(path, "/" + re.escape(tail) + "/(.*)$", 1)
 
 
+def lineage_from_path(path: F.Column) -> list[F.Column]:
+    """``source_file``, ``batch_no`` and ``extracted_at`` of a file in lineage folders."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    part = lambda i: F.regexp_extract(plain, LINEAGE_FOLDERS, i)
+    return [
+        part(3).alias("source_file"),
+        part(1).cast("int").alias("batch_no"),
+        F.to_timestamp(part(2), FOLDER_TIME).cast("timestamp_ntz").alias("extracted_at"),
+    ]
+
+
 def read_csv_extract(
     spark: SparkSession,
     paths: Sequence[str] | str,
@@ -63,8 +90,9 @@ def read_csv_extract(
 ) -> DataFrame:
     """Read CSV extracts with a declared all-text schema and no type inference.
 
-    Quoted commas, quotes, apostrophes, leading zeros and spaces are kept as
-    written. An empty cell becomes ``missing`` (the text ``nan`` by default).
+    Quoted commas, quotes, line breaks, apostrophes, leading zeros and spaces are kept
+    as written. An empty cell becomes ``missing`` (the text ``nan`` by default); with
+    None, an unquoted one becomes null and a quoted one stays empty text.
     Blank lines give no row. ``source_file`` is the file's path, relative to
     ``root`` when given.
 
@@ -76,11 +104,7 @@ def read_csv_extract(
     raw_names = [f"_c{i}" for i in range(k)]
     raw = (
         spark.read.schema(text_schema(raw_names))
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
+        .options(header=False, **CSV_OPTIONS)
         .csv(paths)
         .withColumn("_file", relative_path(root))
     )
@@ -90,20 +114,20 @@ def read_csv_extract(
     # One row per file: the layout of its header, null when it has none.
     headers = raw.groupBy("_file").agg(F.max(F.when(is_header, values)).alias("_header"))
     bad = F.col("_header").isNull() if by_name else ~F.col("_header").eqNullSafe(expected)
-    wrong = headers.where(bad).select("_file").orderBy("_file").collect()
+    wrong = headers.where(bad).select("_file").orderBy("_file").limit(20).collect()
     if wrong:
         files = ", ".join(r["_file"] for r in wrong)
         raise ValueError(f"extract header is not {','.join(columns)}: {files}")
-    if not by_name:
+    moved = headers.where(F.col("_header") != expected)
+    if moved.isEmpty():
         data = raw.where(~is_header).select(*[F.col(r).alias(c) for r, c in zip(raw_names, columns)], "_file")
     else:
-        positions = headers.select(
+        positions = moved.select(
             "_file", *[F.array_position("_header", F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)]
         )
-        # The per-file layout table has one row per extract file, so it is broadcast.
         data = (
             raw.where(~is_header)
-            .join(F.broadcast(positions), "_file", "left")
+            .join(positions, "_file", "left")
             .select(
                 *[
                     F.when(F.col(f"_p{i}").isNotNull(), F.element_at(values, F.col(f"_p{i}")))
@@ -121,6 +145,17 @@ def read_csv_extract(
     return data.select(*cells, F.col("_file").alias("source_file"))
 
 
+def land_files(spark: SparkSession, table: str, folder: str, path: str) -> DataFrame:
+    """Land all CSV files of a raw table from lineage folders under ``folder``, as text.
+
+    Null, empty text and the text ``nan`` stay three values. A file whose header has
+    other names than the table fails before anything is written.
+    """
+    rows = read_csv_extract(spark, folder, EXTRACTS[table], by_name=True, missing=None)
+    rows.select(*EXTRACTS[table], *lineage_from_path(F.col("source_file"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_text_extract(
     spark: SparkSession, paths: Sequence[str] | str, column: str, root: str | None = None
 ) -> DataFrame:
