@@ -197,22 +197,3 @@ def enforce_contract(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.struct_type())
-
-
-def star_schema_init(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the warehouse namespaces and empty typed tables under ``root``.
-
-    Returns the folder of each table. The tables are registered in the session
-    catalog as ``<schema>.<table>`` so SQL users can query them.
-    """
-    locations = {}
-    for spec in ALL_TABLES:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.schema_name}")
-        path = f"{root}/{spec.name}"
-        empty_table(spark, spec).write.mode("overwrite").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {spec.schema_name}.{spec.name}")
-        spark.sql(
-            f"CREATE TABLE {spec.schema_name}.{spec.name} ({spec.ddl()}) USING parquet LOCATION '{path}'"
-        )
-        locations[spec.name] = path
-    return locations
