@@ -47,6 +47,32 @@ def differing_columns(cur: Column, new: Column, attrs: Sequence[str]) -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
+def _batches_of_each(rows: DataFrame, key: str, payload: Sequence[str], batch_col: str) -> DataFrame:
+    """Each key's rows ``h`` in batch order, one per batch: the smallest by ``payload``, nulls first."""
+    one = rows.groupBy(key, batch_col).agg(F.min(F.struct(*[F.col(c) for c in payload])).alias("r"))
+    return one.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(batch_col).cast("int").alias("b"), F.col("r")))).alias("h")
+    )
+
+
+def scd1_versions(
+    rows: DataFrame, key: str, attrs: Sequence[str], insert_cols: Sequence[str] = (), batch_col: str = "batch_no"
+) -> DataFrame:
+    """Every state that ``scd1_fold`` takes each member through.
+
+    Returns ``key``, ``first_batch`` and ``versions``: the batch ``b`` and row ``r`` that the
+    member was made of, then those of each overwrite.
+    """
+    history = _batches_of_each(rows, key, [*insert_cols, *attrs], batch_col)
+
+    def step(versions: Column, new: Column) -> Column:
+        known = F.element_at(versions, -1)["r"]
+        return F.when(changed(known, new["r"], attrs), F.concat(versions, F.array(new))).otherwise(versions)
+
+    versions = F.aggregate("h", F.slice("h", 1, 1), step)
+    return history.select(key, F.col("h")[0]["b"].alias("first_batch"), versions.alias("versions"))
+
+
 def scd1_fold(
     rows: DataFrame,
     key: str,
@@ -63,11 +89,7 @@ def scd1_fold(
     date). Returns one row per member: ``key``, ``first_batch``, the insert
     columns, the final attributes, and ``changes``, the overwrites in batch order.
     """
-    payload = [*attrs, *insert_cols]
-    one = rows.groupBy(key, batch_col).agg(F.min(F.struct(*[F.col(c) for c in payload])).alias("r"))
-    history = one.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(batch_col).cast("int").alias("b"), F.col("r")))).alias("h")
-    )
+    history = _batches_of_each(rows, key, [*insert_cols, *attrs], batch_col)
     first = F.col("h")[0]
     init = F.struct(
         F.struct(*[first["r"][a].alias(a) for a in attrs]).alias("cur"),

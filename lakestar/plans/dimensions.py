@@ -77,16 +77,21 @@ def customer_batches(conformed: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("bad_rows") == 0)
 
 
+def accepted_customers(customer_rows: DataFrame) -> DataFrame:
+    """Conformed rows with a name from accepted batches, with the batch's load date ``as_of``."""
+    conformed = conform_customers(customer_rows)
+    batches = customer_batches(conformed).where("accepted").select("batch_no", "as_of")
+    # One row per batch: bounded by the load schedule, so it is broadcast.
+    return conformed.where(F.col("Name").isNotNull()).join(F.broadcast(batches), "batch_no")
+
+
 def customer_members(customer_rows: DataFrame, up_to_batch: int | None = None) -> DataFrame:
     """DimCustomer after every batch (or batches up to ``up_to_batch``).
 
     Extra columns: ``InsertedBatch`` (batch that created the member) and
     ``changes`` (each later overwrite: batch and changed attribute names).
     """
-    conformed = conform_customers(_upto(customer_rows, up_to_batch))
-    batches = customer_batches(conformed).where("accepted").select("batch_no", "as_of")
-    # One row per batch: bounded by the load schedule, so it is broadcast.
-    rows = conformed.where(F.col("Name").isNotNull()).join(F.broadcast(batches), "batch_no")
+    rows = accepted_customers(_upto(customer_rows, up_to_batch))
     members = scd1_fold(rows, "name_key", CUSTOMER_ATTRS, insert_cols=["Name", "as_of"])
     keyed = global_rank(members, ["first_batch", "name_key"], "CustomerSK")
     return keyed.select(
@@ -148,11 +153,16 @@ def product_batches(conformed: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("bad_rows") == 0)
 
 
+def accepted_products(product_rows: DataFrame) -> DataFrame:
+    """Conformed rows with a code from accepted batches, with the batch's load date ``as_of``."""
+    conformed = conform_products(product_rows)
+    batches = product_batches(conformed).where("accepted").select("batch_no", "as_of")
+    return conformed.where(F.col("Code").isNotNull()).join(F.broadcast(batches), "batch_no")
+
+
 def product_members(product_rows: DataFrame, up_to_batch: int | None = None) -> DataFrame:
     """DimProduct after every batch, with ``InsertedBatch`` and ``changes``."""
-    conformed = conform_products(_upto(product_rows, up_to_batch))
-    batches = product_batches(conformed).where("accepted").select("batch_no", "as_of")
-    rows = conformed.where(F.col("Code").isNotNull()).join(F.broadcast(batches), "batch_no")
+    rows = accepted_products(_upto(product_rows, up_to_batch))
     members = scd1_fold(rows, "code_key", ["Name"], insert_cols=["Code", "as_of"])
     keyed = global_rank(members, ["first_batch", "code_key"], "ProductSK")
     return keyed.select(

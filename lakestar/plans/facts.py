@@ -27,18 +27,21 @@ FACT_COLUMNS = FACT_SALES.column_names
 LINEAGE_COLUMNS = ["batch_no", "source_file", "Customer", "Product", "OrderDate"]
 
 
-def resolve_keys(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+def resolve_keys(
+    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame, as_loaded: bool = True
+) -> DataFrame:
     """Add CustomerSK, ProductSK and DateSK to staged lines (``-1`` when unknown).
 
-    A customer or product matches ignoring case and trailing spaces, and only if
-    its creating batch is not later than the line's batch. Dates match on the
+    A customer or product matches ignoring case and trailing spaces. With ``as_loaded``
+    it must not have been created later than the line's batch. Dates match on the
     parsed date.
     """
+    known = lambda created: F.col(created) <= F.col("batch_no") if as_loaded else None
     cust = dim_customer.select(fold_key("Name").alias("_ck"), F.col("CustomerSK"), F.col("InsertedBatch").alias("_cb"))
     prod = dim_product.select(fold_key("Code").alias("_pk"), F.col("ProductSK"), F.col("InsertedBatch").alias("_pb"))
     date = dim_date.select(F.col("Date").alias("_dk"), F.col("DateSK"))
-    out = join_dimension(lines, cust, [fold_key("Customer")], ["_ck"], condition=F.col("_cb") <= F.col("batch_no"))
-    out = join_dimension(out, prod, [fold_key("Product")], ["_pk"], condition=F.col("_pb") <= F.col("batch_no"))
+    out = join_dimension(lines, cust, [fold_key("Customer")], ["_ck"], condition=known("_cb"))
+    out = join_dimension(out, prod, [fold_key("Product")], ["_pk"], condition=known("_pb"))
     out = join_dimension(out, date, [F.col("Date")], ["_dk"])
     return (
         out.drop("_cb", "_pb")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.functions.conform import money, month_start
-from lakestar.operators.keys import dense_rank_within
+from lakestar.operators.keys import dense_rank_within, join_dimension
 from lakestar.plans.facts import enriched_lines, load_fact_sales
 
 UNKNOWN = "Unknown"
@@ -213,3 +213,34 @@ def approx_top_products(spark: SparkSession, source_dir: str, support: float = 0
     total = fact.count()
     counts = fact.groupBy("ProductSK").agg(F.count(F.lit(1)).alias("lines"))
     return counts.where(F.col("lines") >= F.lit(total * support)).select("ProductSK", "lines")
+
+
+# Products of an order that one task pairs with as many others.
+PAIRED_AT_ONCE = 500
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products ordered together, and how much more often than chance would give.
+
+    Products of a large order are dealt into groups, and each pair of groups is joined on
+    its own, so no order fills a task. Orders are counted per pair before the next shuffle.
+    """
+    fact = load_fact_sales(spark, source_dir)
+    held = fact.where("ProductSK != -1").select("SalesOrderId", "ProductSK").distinct()
+    sizes = held.groupBy("SalesOrderId").agg((1 + F.floor(F.count("*") / PAIRED_AT_ONCE)).cast("int").alias("groups"))
+    dealt = held.join(sizes, "SalesOrderId").withColumn("own", F.pmod(F.xxhash64("ProductSK"), F.col("groups")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    left = dealt.select("SalesOrderId", F.col("ProductSK").alias("product_a"), F.col("own").alias("ga"), others.alias("gb"))
+    right = dealt.select("SalesOrderId", F.col("ProductSK").alias("product_b"), F.col("own").alias("gb"), others.alias("ga"))
+    pairs = left.join(right, ["SalesOrderId", "ga", "gb"]).where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = float(fact.select("SalesOrderId").distinct().count())
+    each = held.groupBy("ProductSK").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = join_dimension(
+            pairs, each.select(F.col("ProductSK").alias("_p"), F.col("n").alias(f"orders_{side}")), [F.col(f"product_{side}")], ["_p"]
+        )
+    lift = F.col("orders_together") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )

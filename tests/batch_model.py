@@ -90,7 +90,7 @@ def customer_dimension(rows, upto=None):
         chosen = {}
         for row in kept:
             k = fold(row["Name"])
-            key = tuple("" if row[a] is None else "\x01" + row[a] for a in ATTRS + ["Name"])
+            key = tuple("" if row[a] is None else "\x01" + row[a] for a in ["Name"] + ATTRS)
             if k not in chosen or key < chosen[k][0]:
                 chosen[k] = (key, row)
         new = sorted(k for k in chosen if k not in dim)
@@ -119,7 +119,7 @@ def product_dimension(rows):
         chosen = {}
         for r in kept:
             k = fold(r["PRODUCTCODE"])
-            key = (r["PRODUCTLINE"], r["PRODUCTCODE"])
+            key = (r["PRODUCTCODE"], r["PRODUCTLINE"])
             if k not in chosen or key < chosen[k][0]:
                 chosen[k] = (key, r)
         new = sorted(k for k in chosen if k not in dim)
