@@ -23,7 +23,7 @@ _IBAN = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
 _SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _PHONE = r"(?:(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|\+[0-9](?:[\x20.-]?[0-9]){7,13})"
 _CARD = r"[0-9](?:[\x20-]?[0-9]){12,18}"
-_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # What may be personal; the order decides where several kinds start at one place.
 PATTERN = (
     f"{_MAIL}|(?<![A-Za-z0-9]|[0-9][.,-])(?:{_IBAN}|{_IP}|{_DATE}|{_SSN}|{_CARD}|{_PHONE})(?![A-Za-z0-9]|[.,-][0-9])"

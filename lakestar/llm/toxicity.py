@@ -25,8 +25,6 @@ from lakestar.llm.wordhash import slices
 
 # Labelled texts learned from, at most; those with the smallest hash of their id.
 SAMPLE = 20_000
-# Lexicon entries, and exceptions to them, at most; those in most texts.
-ENTRIES = 20_000
 # Log-odds from which a beginning of a word counts as toxic, and texts it must be in.
 LEAST_ODDS, LEAST_TEXTS = 2.5, 4
 SHORTEST, LONGEST = 3, 12
@@ -62,7 +60,7 @@ def _beginnings(words: Iterable[str]) -> set[str]:
     out = set()
     for w in words:
         out.update(w[:k] for k in range(SHORTEST, min(len(w), LONGEST) + 1))
-        out.add(w[: 4 * LONGEST] + " ")
+        out.add(w + " ")
     return out
 
 
@@ -110,6 +108,8 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn from ``labels`` (``doc_id``, ``toxic``); ``exceptions`` are phrases that never count.
 
+    The sample of labelled texts bounds the lexicon; every entry that passes the thresholds is kept.
+
     Rows with a null id or label are left out. Without toxic labels every text scores low.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -131,11 +131,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("other") + 0.5) / (n - n_toxic + 1))
     counts = save(counts.where(f"toxic + other >= {LEAST_TEXTS}").withColumn("odds", odds), "entries")
     is_toxic = (F.col("toxic") >= LEAST_TEXTS) & (F.col("odds") > LEAST_ODDS)
-    entries = save(counts.where(is_toxic).orderBy(F.desc("toxic"), "entry").limit(ENTRIES), "lexicon")
+    entries = save(counts.where(is_toxic), "lexicon")
     # Longer forms of an entry that are common in other texts.
     longer = counts.where(~is_toxic).withColumn("start", F.explode(F.expr(f"transform(sequence({SHORTEST}, greatest(length(entry) - 1, {SHORTEST})), k -> left(entry, k))")))
     longer = longer.join(F.broadcast(entries.select(F.col("entry").alias("start"))), "start").where("entry != start")
-    longer = longer.select("entry", "toxic", "other").distinct().orderBy(F.desc("other"), "entry").limit(ENTRIES)
+    longer = longer.select("entry", "toxic", "other").distinct()
     weights = {r.entry: 0.0 for r in longer.collect()} | {r.entry: r.odds for r in entries.collect()}
     lexicon = Lexicon(weights | {fold(e)[1:]: 0.0 for e in exceptions})
 

@@ -79,3 +79,12 @@ def test_cards_next_to_other_digits_and_long_phones(spark):
     assert got[len(texts)].text.startswith("+49 ")
     back = run(spark, [(i, r.text, None) for i, r in got.items()], back=True)
     assert [back[i].text for i in range(len(got))] == texts + phones
+
+
+def test_very_long_addresses(spark):
+    # Made up for the test: repeated groups of a pattern must not use up the stack.
+    texts = ["x@" + "a." * 100_000 + "a", "ann@" + "b" * 100_000 + ".org", "c" * 100_000 + "@d.org"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    out = p.pseudonymise(docs, "key").collect()
+    assert [len(r.text) for r in out] == [len(t) for t in texts]
+    assert out[0].text.endswith("@" + "a." * 100_000 + "a")

@@ -35,6 +35,17 @@ def test_disguised_words_and_exceptions():
     assert bad > 0 and fine == none == 0
 
 
+def test_long_words_are_learned_whole(spark):
+    # Made-up words: they differ only at their ends, and one of them marks toxic texts.
+    start = "q" * 60
+    rows = [(i, f"{start}{'bad' if i % 2 else 'good'} and text", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.drop("toxic"), docs.drop("text"))
+    assert f"{start}bad " in lexicon.weights
+    bad, good = lexicon.score(lexicon.density([rows[1][1], rows[0][1]]))
+    assert bad > 0.5 > good
+
+
 def test_odd_toxicity_rows(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (None, "", 5.0), (2, "x" * 100000, None)], "doc_id bigint, text string, score double")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id bigint, toxic int")
