@@ -54,9 +54,10 @@ def _text(symbols: str) -> str:
 def _permute(symbols: str, key: str, kind: str, back: bool) -> str:
     """Feistel rounds over an array of symbols: each half is shifted by a keyed hash of the other."""
     of = lambda half: f"sha2(concat_ws(',', {_q(key)}, '{kind}', r, array_join(transform({half}, y -> concat(y.v, '/', y.m)), ',')), 256)"
+    # The hash is taken once for a half, not for each of its symbols.
     shift = lambda moved, fixed, sign: (
-        f"transform({moved}, (x, i) -> named_struct('v', cast(pmod(x.v {sign} "
-        f"cast(conv(substr({of(fixed)}, 4 * (i % 16) + 1, 4), 16, 10) as int), x.m) as int), 'm', x.m, 'o', x.o, 'c', x.c))"
+        f"element_at(transform(array({of(fixed)}), h -> transform({moved}, (x, i) -> named_struct('v', cast(pmod(x.v {sign} "
+        f"cast(conv(substr(h, 4 * (i % 16) + 1, 4), 16, 10) as int), x.m) as int), 'm', x.m, 'o', x.o, 'c', x.c))), 1)"
     )
     half = f"cast(size({symbols}) div 2 as int)"
     start = f"named_struct('a', slice({symbols}, 1, {half}), 'b', slice({symbols}, {half} + 1, size({symbols})))"
