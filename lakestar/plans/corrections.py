@@ -7,7 +7,7 @@ among the staged ones. The corrected fact is written to a new folder; dimensions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.plans.facts import FACT_COLUMNS, fact_row, resolve_keys, surviving_lines
@@ -68,3 +68,29 @@ def backfill_rejected_batches(spark: SparkSession, source_dir: str, path: str |
     loaded = star(spark, source_dir)
     fact = with_rejected_batches(loaded, loaded.table("FactSales"))
     return _publish(fact.select(*FACT_COLUMNS, "batch_no"), f"{path}/FactSales")
+
+
+def lost_to_collisions(lines: DataFrame) -> DataFrame:
+    """Lines that a later batch deleted, though it holds no line of their order and line number.
+
+    The load deletes by hash, and a hash is the same for order 1, line 11 and order 11, line 1.
+    """
+    by_key = lines.groupBy("HashValue", "SalesOrderId", "LineItemId").agg(F.max("batch_no").alias("batch_no"))
+    # Few keys share a hash.
+    latest = F.max("batch_no").over(Window.partitionBy("HashValue"))
+    lost = by_key.withColumn("_latest", latest).where("batch_no < _latest").drop("_latest")
+    return lines.join(lost, ["HashValue", "SalesOrderId", "LineItemId", "batch_no"], "left_semi")
+
+
+def restore_collided_lines(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Bring back order lines that were deleted only because another line has their hash.
+
+    They return as they were stored. ``restored`` marks them, and ``batch_no`` is the batch that
+    inserted a line. The loaded star stays, so a second run gives the same.
+    """
+    loaded = star(spark, source_dir)
+    back = _keyed(loaded, lost_to_collisions(accepted_lines(loaded.table("SalesLines"))), True)
+    columns = [*FACT_COLUMNS, "batch_no"]
+    stored = loaded.table("FactSales").select(*columns, F.lit(False).alias("restored"))
+    fact = stored.unionByName(back.select(*columns, F.lit(True).alias("restored")))
+    return _publish(fact, path or new_work_dir(spark, "fact-restored"))

@@ -141,10 +141,13 @@ def conform_products(product_rows: DataFrame) -> DataFrame:
     ).withColumn("code_key", fold_key("Code"))
 
 
+def product_violations() -> F.Column:
+    return violation_list(DIM_PRODUCT, {"Code": F.col("Code"), "Name": F.col("Name")})
+
+
 def product_batches(conformed: DataFrame) -> DataFrame:
     kept = F.col("Code").isNotNull()
-    viol = violation_list(DIM_PRODUCT, {"Code": F.col("Code"), "Name": F.col("Name")})
-    bad = kept & (F.size(viol) > 0)
+    bad = kept & (F.size(product_violations()) > 0)
     return conformed.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(kept, 1)).alias("kept_rows"),

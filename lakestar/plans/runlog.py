@@ -13,6 +13,11 @@ its run, and a per-run ``max_by`` keeps the last end.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,60 @@ FACTORY_MAX = PIPELINE_STATUS.column("DataFactory").max_length
 PIPELINE_MAX = PIPELINE_STATUS.column("Pipeline").max_length
 # The close procedure's error parameter holds this many characters.
 ERROR_PARAM_LENGTH = 100
+# Run events that jobs write about themselves; ``batch_no`` is set where a run loads one batch.
+WRITTEN_EVENTS = (
+    "seq bigint, event_time timestamp_ntz, data_factory string, pipeline string, kind string, status string, "
+    "error string, batch_no int"
+)
+
+
+class RunLog:
+    """The run events of jobs that log themselves, appended to the Parquet folder ``path``.
+
+    Events already there stay. One job writes at a time, as events are numbered after the last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, factory: str):
+        self.spark = spark
+        self.path = path
+        self.factory = factory
+        self.last = self.events().agg(F.max("seq")).first()[0] or 0
+
+    def events(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(WRITTEN_EVENTS).parquet(self.path)
+        except AnalysisException:  # nothing written yet
+            return self.spark.createDataFrame([], WRITTEN_EVENTS)
+
+    def append(
+        self, pipeline: str, kind: str, status: str | None = None, error: str | None = None, batch_no: int | None = None
+    ) -> None:
+        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+        row = (self.last + 1, now, self.factory, pipeline, kind, status, error, batch_no)
+        self.spark.createDataFrame([row], WRITTEN_EVENTS).coalesce(1).write.mode("append").parquet(self.path)
+        self.last += 1
+
+    @contextmanager
+    def run(self, pipeline: str, batch_no: int | None = None) -> Iterator[Callable[[str], None]]:
+        """Open a run, and close it when the block ends.
+
+        It has Failed if the block raises an error, or calls the function it is given with a message.
+        """
+        self.append(pipeline, "start", batch_no=batch_no)
+        errors: list[str] = []
+        try:
+            yield errors.append
+        except BaseException as exc:
+            errors.append(str(exc) or type(exc).__name__)
+            raise
+        finally:
+            self.append(pipeline, "end", "Failed" if errors else "Succeeded", "; ".join(errors) or None, batch_no)
+
+    def runs(self) -> DataFrame:
+        """PipelineStatus of all logged runs, with the batch each one loaded."""
+        events = self.events()
+        batches = events.where("kind = 'start'").select(F.col("seq").alias("Id"), "batch_no")
+        return build_run_log(events).join(batches, "Id").select("batch_no", *RUN_COLUMNS)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
