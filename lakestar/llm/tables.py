@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from lakestar.llm.wordhash import slices
-from lakestar.session import new_work_dir
+from lakestar.operators.keys import flag_possible, save
+
+__all__ = ["HEAVY", "NO_ID", "add_columns", "flag_possible", "join_counted", "row_id", "save", "text_key"]
 
 # A key is heavy when it holds over 1/HEAVY of all rows, so at most HEAVY keys are.
 HEAVY = 1000
@@ -25,13 +27,6 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back, which cuts lineage."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_counted(rows: DataFrame, lookup: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Inner join to a lookup with one row per key and the number of ``rows`` that hold it.
 
@@ -46,26 +41,6 @@ def join_counted(rows: DataFrame, lookup: DataFrame, keys: list[str], count: str
     return rows.join(heavy, keys).unionByName(others.join(lookup.where(~is_heavy), keys))
 
 
-# A key filter has 2**20 words of 64 bits, so at most 16 MB are broadcast.
-FILTER_SHIFT = 44
-
-
-def flag_possible(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``possible``, which is false where ``lookup`` surely has no row with the same ``keys``.
-
-    Wide rows that can't match so stay out of the shuffle of the exact join that follows.
-    Each key sets one of 67 million bits. More keys than that leave few rows out, which
-    makes the join larger but never changes its result.
-    """
-    key = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(key, FILTER_SHIFT).alias("_word")
-    bit = F.expr(f"shiftleft(1L, cast(xxhash64({', '.join(keys)}) & 63 as int))")
-    words = save(lookup.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits")), "filter")
-    found = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    hit = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return found.withColumn("possible", hit).drop("_word", "_bits")
-
-
 def add_columns(
     df: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str, drop: tuple[str, ...] = (), text: str = "text"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakestar.operators.keys import part_by_key, save
 from lakestar.plans.facts import FACT_COLUMNS, fact_row, resolve_keys, surviving_lines
 from lakestar.plans.staging import accepted_lines, sales_rejects_quarantine
 from lakestar.plans.star import Star, star
@@ -34,8 +35,9 @@ def without_batch(loaded: Star, fact: DataFrame, batch_no: int) -> DataFrame:
     well; rows of later batches are in the fact already.
     """
     lines = accepted_lines(loaded.table("SalesLines"))
-    hashes = lines.where(F.col("batch_no") == batch_no).select("HashValue").distinct()
-    others = lines.where(F.col("batch_no") != batch_no).join(hashes, "HashValue", "left_semi")
+    hashes = save(lines.where(F.col("batch_no") == batch_no).select("HashValue").distinct(), "hashes")
+    others, _ = part_by_key(lines.where(F.col("batch_no") != batch_no), hashes, ["HashValue"])
+    others = save(others.join(hashes, "HashValue", "left_semi"), "lines")
     deleted = surviving_lines(others).where(F.col("batch_no") < batch_no)
     return fact.where(F.col("batch_no") != batch_no).unionByName(_keyed(loaded, deleted, True).select(*fact.columns))
 
@@ -54,10 +56,12 @@ def with_rejected_batches(loaded: Star, fact: DataFrame) -> DataFrame:
     """
     rejected = loaded.table("SalesBatches").where("not accepted").select("batch_no", "as_of")
     lines = loaded.table("SalesLines").where("reason is null").drop("reason")
-    lines = surviving_lines(lines.join(F.broadcast(rejected), "batch_no"))  # one row per batch
-    held = fact.groupBy("HashValue").agg(F.max("batch_no").alias("_held"))
+    lines = save(surviving_lines(lines.join(F.broadcast(rejected), "batch_no")), "lines")  # one row per batch
+    hashes = save(lines.select("HashValue").distinct(), "hashes")
+    shared, others = part_by_key(fact, hashes, ["HashValue"])
+    held = shared.groupBy("HashValue").agg(F.max("batch_no").alias("_held"))
     new = lines.join(held, "HashValue", "left").where("_held is null or _held < batch_no").drop("_held")
-    kept = fact.join(new.select("HashValue").distinct(), "HashValue", "left_anti")
+    kept = others.unionByName(shared.join(new.select("HashValue").distinct(), "HashValue", "left_anti").select(*fact.columns))
     return kept.unionByName(_keyed(loaded, new, False).select(*fact.columns))
 
 
