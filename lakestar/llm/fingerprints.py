@@ -112,7 +112,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     differ = used(F.col("q_high").bitwiseXOR(F.col("high")), F.col("q_low").bitwiseXOR(F.col("low")))
     first = F.coalesce(*[F.when(F.bit_count(value) <= n, F.lit(i)) for i, n, _, value in differ])
     same = (F.col("q_block") == F.col("block")) & (F.col("q_value") == F.col("value"))
-    found = asked.join(index, same & (distance("q_", "") <= radius) & (first == F.col("block")))
+    found = asked.join(index.hint("merge"), same & (distance("q_", "") <= radius) & (first == F.col("block")))
     return found.select("q_high", "q_low", *prints.columns, distance("q_", "").alias("bits"))
 
 
@@ -129,6 +129,9 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null texts are empty. Rows equal in id and text share one place in the order of
     documents; null ids come last.
+
+    Tables with a row per document are joined by sorting. Their files can be far smaller
+    than their rows, so Spark would take them for small and collect them to send them round.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", row_id().alias("id"), text_key().alias("key"), text)
@@ -139,15 +142,15 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     last = order.count()
     following = F.when(F.col("place") == last, F.lit(1)).otherwise(F.col("place") + 1)
     after = order.select(F.col("place").alias("after"), F.col("id").alias("next_id"), F.col("key").alias("next_key"))
-    order = save(order.withColumn("after", following).join(after, "after"), "order")
+    order = save(order.withColumn("after", following).join(after.hint("merge"), "after"), "order")
 
     wanted = order.select(F.col("next_id").alias("id"), F.col("next_key").alias("key"), F.col("id").alias("for_id"), F.col("key").alias("for_key"), F.floor(F.col("n_chars") / 4).alias("n"))
     texts = docs.select("id", "key", "text")
-    heads = texts.join(wanted, ["id", "key"]).select(
+    heads = texts.join(wanted.hint("merge"), ["id", "key"]).select(
         F.col("for_id").alias("id"), F.col("for_key").alias("key"), "n", F.substring("text", F.lit(1), F.col("n").cast("int")).alias("head")
     )
     kept = F.substring("text", F.lit(1), (F.length("text") - F.col("n")).cast("int"))
-    pairs = texts.join(heads, ["id", "key"]).select("id", "key", "text", F.concat(kept, "head").alias("edited"))
+    pairs = texts.join(heads.hint("merge"), ["id", "key"]).select("id", "key", "text", F.concat(kept, "head").alias("edited"))
     versions = F.inline(F.array(F.struct(F.lit(0).alias("v"), F.col("text")), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text"))))
     digests = F.when(F.col("v") == 1, F.sha2("text", 256)).alias("sha")
     # Rows repeated as a whole would vote more than once; all votes scale alike, so bits stay.
@@ -157,12 +160,13 @@ def text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     own = prints.where("v = 0").select("id", "key", "high", "low")
     edited = prints.where("v = 1").select("id", "key", "sha", F.col("high").alias("e_high"), F.col("low").alias("e_low"), _hex().alias("edited_fingerprint"))
     nexts = own.toDF("next_id", "next_key", "n_high", "n_low")
-    joined = order.join(own, ["id", "key"]).join(edited, ["id", "key"]).join(nexts, ["next_id", "next_key"])
+    joined = order.join(own.hint("merge"), ["id", "key"]).join(edited.hint("merge"), ["id", "key"])
+    joined = joined.join(nexts.hint("merge"), ["next_id", "next_key"])
 
     classes = save(joined.groupBy("high", "low").agg(F.sum("rows").alias("n"), F.max(F.col("id") % 20 == 0).alias("asked")), "fingerprints")
     found = within_radius(classes.where("asked"), classes.select("high", "low", "n"))
     near = found.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_near"))
-    joined = joined.join(near, ["high", "low"], "left")
+    joined = joined.join(near.hint("merge"), ["high", "low"], "left")
     likeness = lambda other: 1 - distance("", other) / F.lit(float(BITS))
     out = joined.select(
         F.when(F.col("id") != (1 << 63) - 1, F.col("id")).alias("doc_id"),

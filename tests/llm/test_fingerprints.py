@@ -67,3 +67,10 @@ def test_near_copies_are_counted(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
     near = [r.n_near for r in f.text_fingerprints(spark, str(tmp_path)).collect() if r.doc_id % 20 == 0]
     assert len(near) == 20 and max(near) == 6 and sum(near) >= 0.95 * 6 * 20
+
+
+def test_tables_as_long_as_the_documents_are_not_collected(spark, tmp_path):
+    rows = [(i, f"made up text {i}") for i in range(50)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = f.text_fingerprints(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
