@@ -91,8 +91,10 @@ def recover_members(loaded: Star, extracts: list[Extract], path: str) -> tuple[S
         out.publish(extract.table, dimension.unionByName(fresh.select(*dimension.columns)))
         added[extract.table] = fresh
         names = fresh.select(fold_key(extract.name).alias("_key"), F.col(sk).alias("_sk"))
-        unknown = F.when(F.col(sk) == -1, fold_key(extract.fact_text))
-        fact = join_dimension(fact, names, [unknown], ["_key"]).withColumn(sk, F.coalesce("_sk", sk)).drop("_sk", "_key")
+        # Lines of known members stay where they are.
+        unknown, known = fact.where(F.col(sk) == -1), fact.where(F.col(sk) != -1)
+        found = join_dimension(unknown, names, [fold_key(extract.fact_text)], ["_key"]).withColumn(sk, F.coalesce("_sk", sk))
+        fact = known.unionByName(found.select(*fact.columns))
     fact = out.publish("FactSales", fact.select(*loaded.table("FactSales").columns))
     reports = []
     for extract in extracts:
