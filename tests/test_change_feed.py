@@ -76,3 +76,9 @@ def test_collided_lines_return(spark, source):
         ("1", "1", 2, False): 1, ("2", "1", 1, False): 1, ("3", "1", 4, False): 1, ("11", "1", 4, False): 1,
         ("1", "11", 1, True): 1,
     }
+
+
+def test_runs_are_logged_with_few_writes(spark, source, tmp_path):
+    runs = nightly.logged_warehouse_load(spark, source, str(tmp_path / "wh"))
+    # Batch 1 alone has four runs; two writes a batch, and one that opens the first runs.
+    assert runs.count() == 9 and len(list((tmp_path / "wh/log/run_events").glob("part-*"))) <= 2 * 4 + 1
