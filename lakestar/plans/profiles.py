@@ -7,6 +7,8 @@ limits, which settings repeat, and what each landed file contains.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,10 +147,6 @@ def generated_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _stack(cols: list[str], value_alias: str = "value") -> F.Column:
-    return F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(value_alias)) for c in cols]))
-
-
 def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, missing values, distinct values and longest text per file and column."""
     parts = []
@@ -158,24 +156,23 @@ def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         ("date_rows", DATE_EXTRACT),
         ("sales_rows", SALES_EXTRACT),
     ):
-        df = read_table(spark, source_dir, table)
-        parts.append(df.select(F.lit(table).alias("table_name"), "source_file", _stack(list(cols)).alias("_kv")))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    cells = cells.select("table_name", "source_file", F.col("_kv.column_name").alias("column_name"), F.col("_kv.value").alias("value"))
-    missing = F.col("value").isNull() | (F.col("value") == "") | (F.col("value") == NULL_TOKEN)
-    present = F.when(~missing, F.col("value"))
+        rows = read_table(spark, source_dir, table)
+        # Each column is read and counted on its own, so a task never holds the values of all of them.
+        parts += [_column_profile(rows, c).select(F.lit(table).alias("table_name"), "*") for c in cols]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _column_profile(rows: DataFrame, column: str) -> DataFrame:
+    value = F.col(column)
+    missing = value.isNull() | (value == "") | (value == NULL_TOKEN)
     # Pre-aggregate per exact value so repeated values collapse before the shuffle.
-    per_value = cells.groupBy("table_name", "source_file", "column_name", present.alias("v")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return per_value.groupBy("table_name", "source_file", "column_name").agg(
+    per_value = rows.groupBy("source_file", F.when(~missing, value).alias("v")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("missing"),
         F.count("v").alias("distinct_values"),
         F.max(F.length("v")).cast("int").alias("max_length"),
-    )
+    ).select("source_file", F.lit(column).alias("column_name"), "rows", "missing", "distinct_values", "max_length")
 
 
 def contract_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
