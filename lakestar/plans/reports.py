@@ -217,6 +217,15 @@ def approx_top_products(spark: SparkSession, source_dir: str, support: float = 0
 
 # Products of an order that one task pairs with as many others.
 PAIRED_AT_ONCE = 500
+# Pairs that one task counts, on average. A pair takes about a hundred bytes while it is counted.
+PAIRS_PER_TASK = 500_000
+
+
+def pairing_tasks(held: DataFrame) -> int:
+    """Number of tasks that pair the products of orders, so that each counts a bounded number of pairs."""
+    n = F.col("n").cast("double")
+    pairs = held.groupBy("SalesOrderId").agg(F.count("*").alias("n")).agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+    return 1 + int(pairs / PAIRS_PER_TASK)
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +241,9 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     others = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     left = dealt.select("SalesOrderId", F.col("ProductSK").alias("product_a"), F.col("own").alias("ga"), others.alias("gb"))
     right = dealt.select("SalesOrderId", F.col("ProductSK").alias("product_b"), F.col("own").alias("gb"), others.alias("ga"))
-    pairs = left.join(right, ["SalesOrderId", "ga", "gb"]).where("product_a < product_b")
+    keys = ["SalesOrderId", "ga", "gb"]
+    tasks = pairing_tasks(held)
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).where("product_a < product_b")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
     orders = float(fact.select("SalesOrderId").distinct().count())
     each = held.groupBy("ProductSK").agg(F.count("*").alias("n"))
